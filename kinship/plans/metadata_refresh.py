@@ -125,6 +125,7 @@ def metadata_refresh(previous: DataFrame, master: DataFrame, links: DataFrame, v
             if d is not None:
                 dirty = dirty.unionByName(d)
     dirty = dirty.distinct()
-    kept = previous.join(dirty, ["source_id", "uid"], "left_anti")
+    cols = previous.columns
+    kept = previous.join(dirty, ["source_id", "uid"], "left_anti").select(*cols)
     fresh = per_source_rows(master, links, views, sources, edges, config, only=dirty)
-    return kept.unionByName(fresh.select(*previous.columns))
+    return kept.unionByName(fresh.select(*cols))

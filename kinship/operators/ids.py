@@ -51,3 +51,34 @@ def assign_ids(df: DataFrame, order_by: Sequence[str | Column], base: int | Colu
     out = ranged.join(F.broadcast(offsets), "_part").withColumn(
         id_col, (base_col + F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_pos") + 1).cast("bigint"))
     return out.drop("_mid", "_part", "_pos", "_offset")
+
+
+def number_by_int_key(df: DataFrame, key: str, base: int | Column = 0, id_col: str = "id",
+                      buckets: int | None = None) -> DataFrame:
+    """Add ``id_col`` numbering rows ``base + 1, ...`` in ascending order of a
+    unique integral ``key``, with no sampling and no materialisation.
+
+    Rows fall into ``buckets`` equal-width ranges of the key (computed from its
+    minimum and maximum, as scalar subqueries), so bucket order is key order.
+    A grouped count per bucket (one row per bucket) gives each bucket's
+    starting offset; a window partitioned by bucket numbers rows within it.
+    Everything stays lazy, so the numbering can fold into a later write.
+    """
+    spark = df.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    bounds = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi"))
+    lo = bounds.select("lo").scalar()
+    hi = bounds.select("hi").scalar()
+    width = (hi - lo + 1).cast("double")
+    bucket = F.least(F.floor((F.col(key) - lo).cast("double") * F.lit(n) / width), F.lit(n - 1)).cast("int")
+    tagged = df.withColumn("_bucket", bucket)
+    counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(
+        "_bucket",
+        F.coalesce(F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_offset"))
+    numbered = tagged.withColumn("_pos", F.row_number().over(Window.partitionBy("_bucket").orderBy(key)))
+    base_col = base if isinstance(base, Column) else F.lit(base)
+    out = numbered.join(F.broadcast(offsets), "_bucket").withColumn(
+        id_col, (base_col + F.col("_offset") + F.col("_pos")).cast("bigint"))
+    return out.drop("_bucket", "_pos", "_offset")

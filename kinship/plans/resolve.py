@@ -20,11 +20,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from kinship.config import IDENTITY_FIELDS, Source
-from kinship.operators.ids import assign_ids
+from kinship.operators.ids import number_by_int_key
 from kinship.operators.links import LINK_COLUMNS, stage_source
 from kinship.operators.master import MASTER_COLUMNS, conform_master
 from kinship.operators.matching import MatchRule, apply_survivorship, create_masters, survivorship_updates
@@ -71,11 +71,18 @@ def _as_state(df: DataFrame, kind: str, **fixed) -> DataFrame:
     return df.select(*cols)
 
 
-def _key_counts(state: DataFrame, rules: tuple[MatchRule, ...]) -> list[int]:
-    """Open pooled records that have each rule's keys, in one small job."""
-    open_rows = state.where((F.col("_kind") == "p") & F.col("id").isNull())
-    row = open_rows.agg(*[F.sum(rule.has_keys().cast("long")).alias(f"k{i}") for i, rule in enumerate(rules)]).first()
-    return [int(row[f"k{i}"] or 0) for i in range(len(rules))]
+def _open_key_metrics(rules: tuple[MatchRule, ...]) -> list:
+    """Per rule, the number of open pooled records holding its keys."""
+    is_open = (F.col("_kind") == "p") & F.col("id").isNull()
+    return [F.sum((is_open & rule.has_keys()).cast("long")).alias(f"k{i}") for i, rule in enumerate(rules)]
+
+
+def _write_state(state: DataFrame, rules: tuple[MatchRule, ...]) -> tuple[DataFrame, list[int]]:
+    """Write the state table and, in the same job, count open records per rule."""
+    obs = Observation()
+    out = cut_lineage(state.observe(obs, *_open_key_metrics(rules)), "resolve")
+    got = obs.get
+    return out, [int(got.get(f"k{i}") or 0) for i in range(len(rules))]
 
 
 def _match_pass(state: DataFrame, rule: MatchRule, author: str) -> DataFrame:
@@ -103,11 +110,10 @@ def resolve_pool(pool: DataFrame, master: DataFrame, rules: tuple[MatchRule, ...
     """
     pool = pool.select("link_id", "last_modified_ts", *IDENTITY_FIELDS)
     work = _working_set(pool, master, rules)
-    state = cut_lineage(
+    state, counts = _write_state(
         _as_state(pool, "p", id=None, last_modified_by=None, _dirty=False, _new=False)
-        .unionByName(_as_state(work, "m", link_id=None, _dirty=False, _new=False)), "resolve")
-    created_total = 0
-    counts = _key_counts(state, rules)
+        .unionByName(_as_state(work, "m", link_id=None, _dirty=False, _new=False)), rules)
+    base = F.lit(next_id)
     for phase in range(len(rules) + 1):
         if sum(counts) == 0:
             break
@@ -116,10 +122,9 @@ def resolve_pool(pool: DataFrame, master: DataFrame, rules: tuple[MatchRule, ...
             if counts[phase - 1] == 0:
                 continue
             open_pool = state.where((F.col("_kind") == "p") & F.col("id").isNull())
-            created = cut_lineage(assign_ids(create_masters(open_pool, rule), ["winner"], base=next_id), "created")
-            n = created.count()
-            next_id += n
-            created_total += n
+            # New ids continue above every id in the state, in winning-link order.
+            top = state.where(F.col("_kind") == "m").select(F.coalesce(F.max("id"), base).cast("bigint")).scalar()
+            created = number_by_int_key(create_masters(open_pool, rule), "winner", base=F.greatest(top, base))
             state = state.unionByName(_as_state(created, "m", link_id=None, last_modified_by=author,
                                                 _dirty=True, _new=True))
             passes = list(enumerate(rules))[phase - 1:]
@@ -128,13 +133,12 @@ def resolve_pool(pool: DataFrame, master: DataFrame, rules: tuple[MatchRule, ...
         for i, rule in passes:
             if counts[i] == 0:
                 continue
-            state = cut_lineage(_match_pass(state, rule, author), "resolve")
-            counts = _key_counts(state, rules)
+            state, counts = _write_state(_match_pass(state, rule, author), rules)
     pool_out = state.where(F.col("_kind") == "p")
     assignments = pool_out.where(F.col("id").isNotNull()).select(
         "link_id", F.col("id").alias("patient_id"), "last_modified_ts")
     changed = state.where((F.col("_kind") == "m") & F.col("_dirty")).select(*WORK_COLUMNS, "_new")
-    return SourceResolution(changed, assignments, created_total, 0)
+    return SourceResolution(changed, assignments, 0, 0)
 
 
 def merge_master(master: DataFrame, changed: DataFrame) -> DataFrame:

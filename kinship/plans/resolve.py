@@ -71,18 +71,35 @@ def _as_state(df: DataFrame, kind: str, **fixed) -> DataFrame:
     return df.select(*cols)
 
 
-def _open_key_metrics(rules: tuple[MatchRule, ...]) -> list:
-    """Per rule, the number of open pooled records holding its keys."""
+def _key_metrics(rules: tuple[MatchRule, ...]) -> list:
+    """Per rule, open pooled records and masters holding its keys."""
     is_open = (F.col("_kind") == "p") & F.col("id").isNull()
-    return [F.sum((is_open & rule.has_keys()).cast("long")).alias(f"k{i}") for i, rule in enumerate(rules)]
+    is_master = F.col("_kind") == "m"
+    return ([F.sum((is_open & rule.has_keys()).cast("long")).alias(f"k{i}") for i, rule in enumerate(rules)]
+            + [F.sum((is_master & rule.has_keys()).cast("long")).alias(f"m{i}") for i, rule in enumerate(rules)])
 
 
 def _write_state(state: DataFrame, rules: tuple[MatchRule, ...]) -> tuple[DataFrame, list[int]]:
-    """Write the state table and, in the same job, count open records per rule."""
+    """Write the state table and, in the same job, count per rule the open
+    records and masters holding its keys.  A rule whose either side is empty
+    cannot match, so its count is reported as zero."""
     obs = Observation()
-    out = cut_lineage(state.observe(obs, *_open_key_metrics(rules)), "resolve")
+    out = cut_lineage(state.observe(obs, *_key_metrics(rules)), "resolve")
     got = obs.get
-    return out, [int(got.get(f"k{i}") or 0) for i in range(len(rules))]
+    return out, [int(got.get(f"k{i}") or 0) if int(got.get(f"m{i}") or 0) else 0 for i in range(len(rules))]
+
+
+def _has_open(state: DataFrame, rule: MatchRule) -> bool:
+    """Whether any open record could create a master by ``rule``."""
+    return not state.where((F.col("_kind") == "p") & F.col("id").isNull() & rule.admits_create()).isEmpty()
+
+
+def _can_match(state: DataFrame, rule: MatchRule) -> bool:
+    """Whether any open record shares the rule's key with a master (a small
+    semi-join over the state table, read for one row at most)."""
+    open_pool = state.where((F.col("_kind") == "p") & F.col("id").isNull() & rule.has_keys())
+    masters = state.where((F.col("_kind") == "m") & rule.has_keys()).select(*rule.keys)
+    return not open_pool.join(masters, list(rule.keys), "left_semi").isEmpty()
 
 
 def _match_pass(state: DataFrame, rule: MatchRule, author: str) -> DataFrame:
@@ -115,11 +132,9 @@ def resolve_pool(pool: DataFrame, master: DataFrame, rules: tuple[MatchRule, ...
         .unionByName(_as_state(work, "m", link_id=None, _dirty=False, _new=False)), rules)
     base = F.lit(next_id)
     for phase in range(len(rules) + 1):
-        if sum(counts) == 0:
-            break
         if phase > 0:
             rule = rules[phase - 1]
-            if counts[phase - 1] == 0:
+            if not _has_open(state, rule):
                 continue
             open_pool = state.where((F.col("_kind") == "p") & F.col("id").isNull())
             # New ids continue above every id in the state, in winning-link order.
@@ -131,7 +146,10 @@ def resolve_pool(pool: DataFrame, master: DataFrame, rules: tuple[MatchRule, ...
         else:
             passes = list(enumerate(rules))
         for i, rule in passes:
-            if counts[i] == 0:
+            created_here = phase > 0 and i == phase - 1
+            if counts[i] == 0 and not created_here:
+                continue
+            if not created_here and not _can_match(state, rule):
                 continue
             state, counts = _write_state(_match_pass(state, rule, author), rules)
     pool_out = state.where(F.col("_kind") == "p")

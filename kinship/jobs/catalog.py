@@ -24,6 +24,7 @@ JOBS = {
     "metadata_write_back": metadata.metadata_write_back,
     "metadata_per_source": metadata.metadata_per_source,
     "source_totals": metadata.source_totals,
+    "source_counts": metadata.source_counts,
     "masked_master_read": masking.masked_master_read,
     "masked_patient_extract": masking.masked_patient_extract,
     "mask_string_initial": masking.mask_string_initial,

@@ -60,3 +60,27 @@ def source_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def source_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count mode of the join graph: per (source, master, uid), the number of
+    joined rows and a non-distinct count of each edge's child key (named
+    ``view$column``), for checking how far joins fan out before trusting
+    aggregates over them."""
+    d = open_domain(spark, tables_dir)
+    frames = []
+    for sid in d.metadata.source_ids():
+        source = d.source(sid)
+        joined = md.join_graph(md.entity_spine(d.master, d.links, d.views, source), d.views, source, d.edges)
+        counts = md.source_counts(joined, d.edges, source)
+        edge_cols = [c for c in counts.columns if "$" in c]
+        frames.append(counts.select(
+            F.lit(sid).cast("bigint").alias("source_id"), "patient_id", "uid",
+            F.col("joined_rows").cast("bigint"),
+            F.to_json(F.map_from_arrays(F.array(*[F.lit(c) for c in edge_cols]),
+                                        F.array(*[F.col(f"`{c}`") for c in edge_cols])) if edge_cols
+                      else F.create_map()).alias("edge_counts")))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

@@ -13,8 +13,10 @@ For each source with calculations:
 4. sources are combined by a distinct union (a field a source lacks is NULL).
 
 Plans: every join is an equi-join that AQE turns into a broadcast or a
-sort-merge join; a child key held by a tenth of the rows (the walk-in
-placeholder patient) is split by AQE's skew-join handling.  Aggregations
+sort-merge join.  Edges are left joins whose child side can hold a hot key
+(the walk-in placeholder patient holds a tenth of all appointments), so each
+runs as an inner join that AQE may split plus the unmatched parents
+(``skew_safe_left_join``).  Aggregations
 combine partially on the map side.  Keys are compared without a cast when
 both sides share an integral or string type, and as text otherwise.
 """
@@ -26,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kinship.config import Edge, MetadataConfig, Source
+from kinship.operators.joins import skew_safe_left_join
 from kinship.operators.master import MASTER_SCHEMA
 from kinship.sources.catalog import ViewCatalog
 
@@ -37,12 +40,14 @@ ROOT_ALIAS = "root"
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
-def _key_pair(left: Column, left_type: T.DataType, right: Column, right_type: T.DataType) -> Column:
+def _key_pair(left: Column, left_type: T.DataType, right: Column, right_type: T.DataType) -> tuple[Column, Column]:
+    """Join keys as compared: raw when both sides share an integral or string
+    type, otherwise both as text."""
     same_integral = isinstance(left_type, _INTEGRAL) and isinstance(right_type, _INTEGRAL)
     same_string = isinstance(left_type, T.StringType) and isinstance(right_type, T.StringType)
     if same_integral or same_string:
-        return left == right
-    return left.cast("string") == right.cast("string")
+        return left, right
+    return left.cast("string"), right.cast("string")
 
 
 def entity_spine(master: DataFrame, links: DataFrame, views: ViewCatalog, source: Source) -> DataFrame:
@@ -70,9 +75,9 @@ def join_graph(spine: DataFrame, views: ViewCatalog, source: Source, edges: list
         child_name = e.child_name
         child = views.view(e.fk_view)
         ctypes = {f.name: f.dataType for f in child.schema.fields}
-        cond = _key_pair(F.col(f"{child_name}.{e.fk_column}"), ctypes[e.fk_column],
-                         F.col(f"{parent}.{e.pk_column}"), types[parent][e.pk_column])
-        out = out.join(child.alias(child_name), cond, "left")
+        child_key, parent_key = _key_pair(F.col(f"{child_name}.{e.fk_column}"), ctypes[e.fk_column],
+                                          F.col(f"{parent}.{e.pk_column}"), types[parent][e.pk_column])
+        out = skew_safe_left_join(out, child.alias(child_name), parent_key, child_key)
         names[e.fk_view] = child_name
         types[child_name] = ctypes
     return out

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from kinship.config import IDENTITY_FIELDS
 from kinship.operators.canonical import unmatchable
+from kinship.operators.joins import skew_safe_left_join
 
 
 def _master_ids(master: DataFrame) -> DataFrame:
@@ -159,10 +160,10 @@ def entity_activity(links: DataFrame, appointments: DataFrame, assessments: Data
     per_appt = (assessments.where(F.col("id").isNotNull() & F.col("appointment_id").isNotNull())
                 .groupBy(F.col("appointment_id").alias("_appt")).agg(F.count(F.lit(1)).alias("_assessments")))
     appts = (appointments.where(F.col("patient_id").isNotNull())
-             .select(F.col("id").alias("_appt"), F.col("patient_id").cast("string").alias("_uid"),
+             .select(F.col("id").alias("_appt"), F.col("patient_id").cast("string").alias("_a_uid"),
                      "clinician_name", "actual_date", "cancelled", F.lit(True).alias("_hit"))
              .join(per_appt, "_appt", "left"))
-    j = lk.join(appts, "_uid", "left")
+    j = skew_safe_left_join(lk, appts, F.col("_uid"), F.col("_a_uid"))
     attended = F.col("_appt").isNotNull() & F.col("actual_date").isNotNull() & ~F.coalesce(F.col("cancelled"), F.lit(False))
     base = j.groupBy(F.col("_master").alias("patient_id")).agg(
         F.count("_appt").alias("appointments"),

@@ -19,9 +19,11 @@ all appointments.  Per-batch work is proportional to the batch.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -73,7 +75,11 @@ def _track_versions(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.
 
 
 def activity_deltas(stream: DataFrame) -> DataFrame:
-    """Signed per-version contributions, from the per-appointment state."""
+    """Signed per-version contributions, from the per-appointment state.
+
+    The state function is shipped by value, so Python workers need not have
+    this package installed."""
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     versions = stream.where(F.col("id").isNotNull()).select("id", *_VERSION_COLS)
     return versions.groupBy("id").applyInPandasWithState(
         _track_versions, DELTA_SCHEMA, VERSION_SCHEMA, "append", GroupStateTimeout.NoTimeout)

@@ -28,7 +28,7 @@ from kinship.operators.ids import number_by_int_key
 from kinship.operators.links import LINK_COLUMNS, stage_source
 from kinship.operators.master import MASTER_COLUMNS, conform_master
 from kinship.operators.matching import MatchRule, apply_survivorship, create_masters, survivorship_updates
-from kinship.session import cut_lineage
+from kinship.session import cut_lineage, scratch_path
 from kinship.sources.catalog import ViewCatalog
 
 WORK_COLUMNS = ("id",) + IDENTITY_FIELDS + ("last_modified_ts", "last_modified_by")
@@ -79,13 +79,23 @@ def _key_metrics(rules: tuple[MatchRule, ...]) -> list:
             + [F.sum((is_master & rule.has_keys()).cast("long")).alias(f"m{i}") for i, rule in enumerate(rules)])
 
 
-def _write_state(state: DataFrame, rules: tuple[MatchRule, ...]) -> tuple[DataFrame, list[int]]:
-    """Write the state table and, in the same job, count per rule the open
-    records and masters holding its keys.  A rule whose either side is empty
-    cannot match, so its count is reported as zero."""
+def _write_state(state: DataFrame, rules: tuple[MatchRule, ...], written: list[str]) -> tuple[DataFrame, list[int]]:
+    """Write the state table partitioned by row kind and return the open part.
+
+    Records matched by this pass (``_kind = 'a'``) are written once, into this
+    pass's folder, and never read again by later passes; the next pass reads
+    only open records and masters (partition pruning).  The same job counts,
+    per rule, the open records and masters holding its keys; a rule whose
+    either side is empty cannot match, so its count is reported as zero.
+    """
+    spark = state.sparkSession
     obs = Observation()
-    out = cut_lineage(state.observe(obs, *_key_metrics(rules)), "resolve")
+    path = scratch_path(spark, "resolve")
+    state.observe(obs, *_key_metrics(rules)).write.partitionBy("_kind").parquet(path)
+    written.append(path)
     got = obs.get
+    out = spark.read.schema(state.schema).option("basePath", path).parquet(path) \
+        .where(F.col("_kind").isin("p", "m")).select(*STATE_COLUMNS)
     return out, [int(got.get(f"k{i}") or 0) if int(got.get(f"m{i}") or 0) else 0 for i in range(len(rules))]
 
 
@@ -112,7 +122,9 @@ def _match_pass(state: DataFrame, rule: MatchRule, author: str) -> DataFrame:
     updates = survivorship_updates(open_pool, work, rule)
     new_work = _as_state(apply_survivorship(work, updates, author, dirty_col="_dirty"), "m", link_id=None)
     new_pool = (pool.join(best, list(rule.keys), "left")
-                .withColumn("id", F.coalesce("id", "_best")).select(*STATE_COLUMNS))
+                .withColumn("id", F.coalesce("id", "_best"))
+                .withColumn("_kind", F.when(F.col("id").isNotNull(), F.lit("a")).otherwise(F.lit("p")))
+                .select(*STATE_COLUMNS))
     return new_work.unionByName(new_pool)
 
 
@@ -127,9 +139,10 @@ def resolve_pool(pool: DataFrame, master: DataFrame, rules: tuple[MatchRule, ...
     """
     pool = pool.select("link_id", "last_modified_ts", *IDENTITY_FIELDS)
     work = _working_set(pool, master, rules)
+    written: list[str] = []
     state, counts = _write_state(
         _as_state(pool, "p", id=None, last_modified_by=None, _dirty=False, _new=False)
-        .unionByName(_as_state(work, "m", link_id=None, _dirty=False, _new=False)), rules)
+        .unionByName(_as_state(work, "m", link_id=None, _dirty=False, _new=False)), rules, written)
     base = F.lit(next_id)
     for phase in range(len(rules) + 1):
         if phase > 0:
@@ -151,10 +164,13 @@ def resolve_pool(pool: DataFrame, master: DataFrame, rules: tuple[MatchRule, ...
                 continue
             if not created_here and not _can_match(state, rule):
                 continue
-            state, counts = _write_state(_match_pass(state, rule, author), rules)
-    pool_out = state.where(F.col("_kind") == "p")
-    assignments = pool_out.where(F.col("id").isNotNull()).select(
-        "link_id", F.col("id").alias("patient_id"), "last_modified_ts")
+            state, counts = _write_state(_match_pass(state, rule, author), rules, written)
+    spark = pool.sparkSession
+    assignments = None
+    for path in written:
+        part = (spark.read.schema(state.schema).option("basePath", path).parquet(path).where(F.col("_kind") == "a")
+                .select("link_id", F.col("id").alias("patient_id"), "last_modified_ts"))
+        assignments = part if assignments is None else assignments.unionByName(part)
     changed = state.where((F.col("_kind") == "m") & F.col("_dirty")).select(*WORK_COLUMNS, "_new")
     return SourceResolution(changed, assignments, 0, 0)
 

@@ -55,10 +55,6 @@ class MatchRule:
         return cond
 
 
-def newest_first(ts: str = "last_modified_ts", tie: tuple[str, ...] = ()) -> tuple[list[str], list[str]]:
-    return [ts], list(tie)
-
-
 def candidates(records: DataFrame, master: DataFrame, rule: MatchRule,
                record_key: tuple[str, ...] = ("source_id", "uid")) -> DataFrame:
     """Per record with at least one master sharing the rule's key: the lowest

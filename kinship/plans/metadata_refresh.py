@@ -29,9 +29,6 @@ from kinship.operators import metadata as md
 from kinship.operators.canonical import uid_text
 from kinship.sources.catalog import ViewCatalog
 
-PER_SOURCE_COLUMNS = ("source_id", "patient_id", "uid")
-
-
 def per_source_rows(master: DataFrame, links: DataFrame, views: ViewCatalog, sources: list[Source],
                     edges: list[Edge], config: MetadataConfig, only: DataFrame | None = None) -> DataFrame:
     """Metadata per (source_id, patient_id, uid) for every source with

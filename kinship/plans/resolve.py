@@ -40,8 +40,6 @@ class SourceResolution:
 
     changed_masters: DataFrame  # WORK_COLUMNS + "_new": masters created or updated
     assignments: DataFrame      # link_id, patient_id, last_modified_ts
-    created: int
-    linked: int
 
 
 STATE_COLUMNS = ("_kind", "link_id", "id") + IDENTITY_FIELDS + ("last_modified_ts", "last_modified_by",
@@ -172,7 +170,7 @@ def resolve_pool(pool: DataFrame, master: DataFrame, rules: tuple[MatchRule, ...
                 .select("link_id", F.col("id").alias("patient_id"), "last_modified_ts"))
         assignments = part if assignments is None else assignments.unionByName(part)
     changed = state.where((F.col("_kind") == "m") & F.col("_dirty")).select(*WORK_COLUMNS, "_new")
-    return SourceResolution(changed, assignments, 0, 0)
+    return SourceResolution(changed, assignments)
 
 
 def merge_master(master: DataFrame, changed: DataFrame) -> DataFrame:

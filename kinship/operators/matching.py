@@ -124,3 +124,29 @@ def apply_survivorship(master: DataFrame, updates: DataFrame, author: str | Colu
         sets[dirty_col] = F.col(dirty_col) | newer
     out = joined.select(*[sets.get(c, F.col(c)).alias(c) for c in master.columns])
     return out
+
+
+def survive_by_key(master: DataFrame, pool: DataFrame, rule: MatchRule, author: str | Column,
+                   tie: tuple[str, ...] = ("link_id",), dirty_col: str | None = None) -> DataFrame:
+    """Survivorship of one pass in a single join: each master left-joins the
+    newest record sharing its rule key (NULL keys never match), then the
+    record survives where it is strictly newer.  Equal to
+    ``apply_survivorship(master, survivorship_updates(pool, master, rule))``
+    without the second join on the master id."""
+    pk = pool.where(rule.has_keys())
+    newest = latest_snapshot(pk, list(rule.keys), ["last_modified_ts"], tie_break=[t for t in tie if t in pk.columns])
+    rec = newest.select(*[F.col(k).alias(f"_k_{k}") for k in rule.keys],
+                        *[F.col(f).alias(f"_r_{f}") for f in IDENTITY_FIELDS], F.col("last_modified_ts").alias("_r_ts"))
+    cond = None
+    for k in rule.keys:
+        c = F.col(k) == F.col(f"_k_{k}")
+        cond = c if cond is None else cond & c
+    joined = master.join(rec, cond, "left")
+    newer = F.coalesce(F.col("_r_ts") > F.col("last_modified_ts"), F.lit(False))
+    author_col = author if isinstance(author, Column) else F.lit(author)
+    sets = {f: F.when(newer, F.coalesce(F.col(f"_r_{f}"), F.col(f))).otherwise(F.col(f)) for f in IDENTITY_FIELDS}
+    sets["last_modified_ts"] = F.when(newer, F.col("_r_ts")).otherwise(F.col("last_modified_ts"))
+    sets["last_modified_by"] = F.when(newer, author_col).otherwise(F.col("last_modified_by"))
+    if dirty_col:
+        sets[dirty_col] = F.col(dirty_col) | newer
+    return joined.select(*[sets.get(c, F.col(c)).alias(c) for c in master.columns])

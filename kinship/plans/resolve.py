@@ -27,7 +27,7 @@ from kinship.config import IDENTITY_FIELDS, Source
 from kinship.operators.ids import number_by_int_key
 from kinship.operators.links import LINK_COLUMNS, stage_source
 from kinship.operators.master import MASTER_COLUMNS, conform_master
-from kinship.operators.matching import MatchRule, apply_survivorship, create_masters, survivorship_updates
+from kinship.operators.matching import MatchRule, create_masters, survive_by_key
 from kinship.session import cut_lineage, scratch_path
 from kinship.sources.catalog import ViewCatalog
 
@@ -117,8 +117,7 @@ def _match_pass(state: DataFrame, rule: MatchRule, author: str) -> DataFrame:
     work = state.where(F.col("_kind") == "m").drop("_kind", "link_id")
     open_pool = pool.where(F.col("id").isNull())
     best = work.where(rule.has_keys()).groupBy(*rule.keys).agg(F.min("id").alias("_best"))
-    updates = survivorship_updates(open_pool, work, rule)
-    new_work = _as_state(apply_survivorship(work, updates, author, dirty_col="_dirty"), "m", link_id=None)
+    new_work = _as_state(survive_by_key(work, open_pool, rule, author, dirty_col="_dirty"), "m", link_id=None)
     new_pool = (pool.join(best, list(rule.keys), "left")
                 .withColumn("id", F.coalesce("id", "_best"))
                 .withColumn("_kind", F.when(F.col("id").isNotNull(), F.lit("a")).otherwise(F.lit("p")))

@@ -57,6 +57,7 @@ JOBS = {
     "link_integrity_report": crosswalk.link_integrity_report,
     "cross_source_overlap": crosswalk.cross_source_overlap,
     "identifier_conflicts": crosswalk.identifier_conflicts,
+    "source_freshness": crosswalk.source_freshness,
     "current_patient_stream": streams.current_patient_stream,
     "client_link_stream": streams.client_link_stream,
     "appointment_activity_stream": streams.appointment_activity_stream,

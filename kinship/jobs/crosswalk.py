@@ -9,7 +9,7 @@ from kinship.domains.patient import PATIENT_RULES
 from kinship.jobs.context import open_domain
 from kinship.operators import reports
 from kinship.operators.canonical import passes_filter, uid_text
-from kinship.operators.links import refresh_links
+from kinship.operators.links import refresh_links, source_watermark as watermarks, stage_source
 
 
 def link_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,3 +92,24 @@ def entity_appointment_metrics(spark: SparkSession, tables_dir: str) -> DataFram
     d = open_domain(spark, tables_dir)
     return reports.entity_activity(d.links, d.views["current_appointment"], d.views["current_assessment"],
                                    d.sources[0].id, d.master)
+
+
+def source_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per registered source, how current the crosswalk is: current records and
+    their newest time, links and their newest time, the restaging watermark
+    and how many links the next resolution would stage (zero when disabled)."""
+    d = open_domain(spark, tables_dir)
+    recs = d.records().groupBy("source_id").agg(F.count(F.lit(1)).alias("records"),
+                                                F.max("last_modified_ts").alias("newest_record_ts"))
+    lk = d.links.groupBy("source_id").agg(F.count(F.lit(1)).alias("links"),
+                                          F.max("last_modified_ts").alias("newest_link_ts"))
+    staged = spark.createDataFrame([], "source_id bigint")
+    for s in d.sources:
+        if s.enabled:
+            staged = staged.unionByName(stage_source(d.links, d.master, d.views, s).select("source_id"))
+    pending = staged.groupBy("source_id").agg(F.count(F.lit(1)).alias("pending"))
+    wm = watermarks(d.master, d.links, d.tables["source_registry"])
+    out = wm.join(recs, "source_id", "left").join(lk, "source_id", "left").join(pending, "source_id", "left")
+    return out.select("source_id", F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
+                      "newest_record_ts", F.coalesce("links", F.lit(0)).cast("bigint").alias("links"),
+                      "newest_link_ts", "watermark", F.coalesce("pending", F.lit(0)).cast("bigint").alias("pending"))

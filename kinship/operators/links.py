@@ -2,9 +2,9 @@
 
 Link upkeep runs for every registered source, enabled or not:
 
-* ``link_register`` adds an unassigned link for each unseen (source, uid)
+* ``register_links`` adds an unassigned link for each unseen (source, uid)
   among root rows that pass the source's admission filter;
-* ``link_touch`` raises a link's timestamp to the newest source time when that
+* ``touch_links`` raises a link's timestamp to the newest source time when that
   is strictly newer (a null link timestamp never rises).
 
 Both aggregate the root rows to one row per uid first (partial aggregation
@@ -92,29 +92,43 @@ def source_watermark(master: DataFrame, links: DataFrame, source_ids: DataFrame)
                     .alias("watermark")))
 
 
-def stage_changes(links: DataFrame, records: DataFrame, watermark: Column | None, source: Source) -> DataFrame:
+def stage_changes(links: DataFrame, records: DataFrame, watermark: Column | None, source: Source,
+                  touched: DataFrame | None = None) -> DataFrame:
     """Links of one source that need resolving, with their record's canonical fields.
 
     A link is staged when it is unassigned, or when its timestamp is strictly
-    after the source's watermark; the record must pass the unmatchable rule.
-    ``records`` are the source's canonical records (one per uid).  Repeated
-    links for one uid are each staged.
+    after the source's watermark, or (when ``touched`` link ids are given)
+    when link upkeep advanced it in this run; the record must pass the
+    unmatchable rule.  ``records`` are the source's canonical records (one per
+    uid).  Repeated links for one uid are each staged.
     """
     src_links = links.where(F.col("source_id") == F.lit(source.id))
     due = F.col("patient_id").isNull()
     if watermark is not None:
         due = due | F.coalesce(F.col("last_modified_ts") > watermark, F.lit(False))
+    if touched is not None:
+        src_links = src_links.join(touched.select("id").distinct().withColumn("_touched", F.lit(True)), "id", "left")
+        due = due | F.coalesce(F.col("_touched"), F.lit(False))
     staged = (src_links.where(due).select(F.col("id").alias("link_id"), "source_id", "uid")
               .join(records.select(*CANONICAL_COLUMNS), "uid"))
     staged = drop_unmatchable(staged, source)
     return staged.select("link_id", "source_id", *CANONICAL_COLUMNS)
 
 
-def stage_source(links: DataFrame, master: DataFrame, views: ViewCatalog, source: Source) -> DataFrame:
-    """Stage one source against the master's current watermark for it."""
+def touched_links(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Ids of links whose timestamp link upkeep changed (new links included)."""
+    b = before.select("id", F.col("last_modified_ts").alias("_before_ts"))
+    return (after.join(b, "id", "left")
+            .where(~F.col("last_modified_ts").eqNullSafe(F.col("_before_ts"))).select("id"))
+
+
+def stage_source(links: DataFrame, master: DataFrame, views: ViewCatalog, source: Source,
+                 touched: DataFrame | None = None) -> DataFrame:
+    """Stage one source against the master's current watermark for it (and,
+    when given, the links that link upkeep touched in this run)."""
     linked = links.where((F.col("source_id") == F.lit(source.id)) & F.col("patient_id").isNotNull())
     wm = (linked.select("patient_id").distinct()
           .join(master.select(F.col("id").alias("patient_id"), "last_modified_ts"), "patient_id")
           .select(F.coalesce(F.max("last_modified_ts"), F.lit(WATERMARK_FLOOR).cast("timestamp_ntz")))
           .scalar())
-    return stage_changes(links, source_records(views, source, with_source_id=False), wm, source)
+    return stage_changes(links, source_records(views, source, with_source_id=False), wm, source, touched)

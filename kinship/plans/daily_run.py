@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from kinship.config import Edge, MetadataConfig, Source
 from kinship.operators import metadata as md
-from kinship.operators.links import LINK_COLUMNS, refresh_links
+from kinship.operators.links import LINK_COLUMNS, refresh_links, touched_links
 from kinship.operators.master import conform_master, empty_master
 from kinship.operators.matching import MatchRule
 from kinship.plans.resolve import resolve_domain
@@ -38,10 +38,15 @@ def empty_links(spark) -> DataFrame:
 
 def run_domain(views: ViewCatalog, sources: list[Source], master: DataFrame, links: DataFrame,
                rules: tuple[MatchRule, ...], out_dir: str, edges: list[Edge] | None = None,
-               metadata: MetadataConfig | None = None) -> RunResult:
-    """One full run: link upkeep, resolution, metadata build and write-back."""
-    links = materialize(refresh_links(links.select(*LINK_COLUMNS), views, sources), f"{out_dir}/links_refreshed")
-    master, links = resolve_domain(views, sources, conform_master(master), links, rules)
+               metadata: MetadataConfig | None = None, stage_touched: bool = False) -> RunResult:
+    """One full run: link upkeep, resolution, metadata build and write-back.
+
+    With ``stage_touched`` every link whose time link upkeep advanced is
+    staged, besides those newer than the source's watermark."""
+    before = links.select(*LINK_COLUMNS)
+    links = materialize(refresh_links(before, views, sources), f"{out_dir}/links_refreshed")
+    touched = touched_links(before, links) if stage_touched else None
+    master, links = resolve_domain(views, sources, conform_master(master), links, rules, touched)
     combined = None
     if edges is not None and metadata is not None and metadata.calcs:
         combined, rollups = md.metadata_build(master, links, views, sources, edges, metadata)

@@ -211,14 +211,18 @@ def resolve_source(pool: DataFrame, master: DataFrame, links: DataFrame, rules:
 
 
 def resolve_domain(views: ViewCatalog, sources: list[Source], master: DataFrame, links: DataFrame,
-                   rules: tuple[MatchRule, ...]) -> tuple[DataFrame, DataFrame]:
+                   rules: tuple[MatchRule, ...], touched: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """For each enabled source in priority order: stage its changed or
     unassigned links against its watermark, drop unmatchable records and run
     the waterfall.  Priority decides who creates a master; recency decides
-    whose values survive."""
+    whose values survive.
+
+    The watermark is the newest time of the masters a source links to, which
+    another source can raise, so a changed record can be skipped.  Passing
+    ``touched`` link ids (from ``touched_links``) stages those links too."""
     master = conform_master(master)
     links = links.select(*LINK_COLUMNS)
     for source in sorted([s for s in sources if s.enabled], key=lambda s: (s.priority, s.id)):
-        pool = stage_source(links, master, views, source)
+        pool = stage_source(links, master, views, source, touched)
         master, links, _ = resolve_source(pool, master, links, rules, source.author)
     return master, links

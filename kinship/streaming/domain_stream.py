@@ -37,7 +37,11 @@ def _list_batches(spark: SparkSession, folder: str) -> list[int]:
     return sorted(out)
 
 
-def start_domain_stream(domain: Domain, patient_stream: DataFrame, out_dir: str, checkpoint: str) -> StreamingQuery:
+def start_domain_stream(domain: Domain, patient_stream: DataFrame, out_dir: str, checkpoint: str,
+                        stage_touched: bool = True) -> StreamingQuery:
+    """Run the daily run per landed batch.  Batches stage every link whose
+    time advanced, so a change is never skipped because another source raised
+    the master time the watermark compares with."""
     spark = domain.spark
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
@@ -51,7 +55,7 @@ def start_domain_stream(domain: Domain, patient_stream: DataFrame, out_dir: str,
             master, links = domain.master, domain.links
         d = Domain(spark, domain.tables.with_tables(patient=landed))
         run_domain(d.views, d.sources, master, links, PATIENT_RULES, f"{out_dir}/state/{BATCH_COL}={batch_id}",
-                   d.edges, d.metadata)
+                   d.edges, d.metadata, stage_touched=stage_touched)
 
     builder = patient_stream.writeStream.foreachBatch(run_batch)
     return run_available(builder, checkpoint)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kinship.config import Edge, MetadataConfig, Source, load_edges, load_metadata_config, load_sources
 from kinship.domains import patient as preset
 from kinship.operators.canonical import all_source_records, source_records
+from kinship.operators.quality import require_valid_registry, validate_registry
 from kinship.sources.catalog import TableSet, ViewCatalog
 
 
@@ -36,6 +37,17 @@ class Domain:
     def metadata(self) -> MetadataConfig:
         return load_metadata_config(self.tables["metadata_field"], self.tables["metadata_calc"])
 
+    def registry_problems(self) -> DataFrame:
+        """Problems in the source registry against the tables its roots name."""
+        names = sorted({s.root_table_name for s in self.sources if s.root_table_name})
+        rows = [(n, c) for n in names if self.tables.has(n) for c in self.tables[n].columns]
+        columns = self.spark.createDataFrame(rows, "table_name string, column_name string")
+        return validate_registry(self.tables["source_registry"], columns)
+
+    def require_valid_registry(self) -> None:
+        """Stop before a run when the registry has any problem."""
+        require_valid_registry(self.registry_problems())
+
     def source(self, source_id: int) -> Source:
         return next(s for s in self.sources if s.id == source_id)
 

@@ -43,6 +43,11 @@ def source_config_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.validate_registry(tables["source_registry"], columns)
 
 
+def require_valid_sources(spark: SparkSession, tables_dir: str) -> None:
+    """Stop a run when the source registry has any problem."""
+    quality.require_valid_registry(source_config_validate(spark, tables_dir))
+
+
 def extract_version_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per extract table: repeated rows, null keys, multi-version keys and
     stale versions that the current view picks."""

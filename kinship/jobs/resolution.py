@@ -17,6 +17,7 @@ def first_load_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Resolve both sources from an empty crosswalk and master; golden records
     with the number of links each received."""
     d = open_domain(spark, tables_dir)
+    d.require_valid_registry()
     res = daily_run.first_load(d.views, d.sources, PATIENT_RULES, scratch_path(spark, "first-load"))
     return daily_run.with_link_counts(res.master, res.links)
 
@@ -25,6 +26,7 @@ def resolve_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage changed or unassigned links of each enabled source, match, create
     and survive; returns the crosswalk after resolution (master saved too)."""
     d = open_domain(spark, tables_dir)
+    d.require_valid_registry()
     out = scratch_path(spark, "resolve")
     master, links = resolve_all(d.views, d.sources, d.master, d.links, PATIENT_RULES)
     materialize(master, f"{out}/master")
@@ -46,6 +48,7 @@ def daily_domain_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The scheduled run: refresh links, resolve, build metadata and write it
     back; links and master are saved for the next run.  Returns the master."""
     d = open_domain(spark, tables_dir)
+    d.require_valid_registry()
     res = daily_run.run_domain(d.views, d.sources, d.master, d.links, PATIENT_RULES,
                                scratch_path(spark, "daily-run"), d.edges, d.metadata)
     return res.master

@@ -40,3 +40,17 @@ def test_version_churn_counts(spark):
     r = version_churn(df, "t").first()
     assert (r.row_count, r.id_count, r.null_id_rows, r.repeated_rows, r.multi_version_ids, r.stale_current_ids) == \
         (6, 2, 1, 1, 2, 1)
+
+
+def test_a_bad_registry_stops_the_run(spark, small_dir):
+    import pytest
+    from pyspark.sql import functions as F
+
+    from kinship.jobs.context import open_domain
+    from kinship.operators.quality import InvalidRegistry
+
+    d = open_domain(spark, small_dir)
+    d.require_valid_registry()
+    bad = d.tables["source_registry"].withColumn("uid_field", F.lit("no_such_column"))
+    with pytest.raises(InvalidRegistry):
+        open_domain(spark, small_dir, source_registry=bad).require_valid_registry()

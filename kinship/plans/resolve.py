@@ -74,10 +74,12 @@ def _key_metrics(rules: tuple[MatchRule, ...]) -> list:
     is_open = (F.col("_kind") == "p") & F.col("id").isNull()
     is_master = F.col("_kind") == "m"
     return ([F.sum((is_open & rule.has_keys()).cast("long")).alias(f"k{i}") for i, rule in enumerate(rules)]
-            + [F.sum((is_master & rule.has_keys()).cast("long")).alias(f"m{i}") for i, rule in enumerate(rules)])
+            + [F.sum((is_master & rule.has_keys()).cast("long")).alias(f"m{i}") for i, rule in enumerate(rules)]
+            + [F.sum((is_open & rule.admits_create()).cast("long")).alias(f"c{i}") for i, rule in enumerate(rules)])
 
 
-def _write_state(state: DataFrame, rules: tuple[MatchRule, ...], written: list[str]) -> tuple[DataFrame, list[int]]:
+def _write_state(state: DataFrame, rules: tuple[MatchRule, ...], written: list[str],
+                 creatable: list[int] | None = None) -> tuple[DataFrame, list[int]]:
     """Write the state table partitioned by row kind and return the open part.
 
     Records matched by this pass (``_kind = 'a'``) are written once, into this
@@ -85,6 +87,7 @@ def _write_state(state: DataFrame, rules: tuple[MatchRule, ...], written: list[s
     only open records and masters (partition pruning).  The same job counts,
     per rule, the open records and masters holding its keys; a rule whose
     either side is empty cannot match, so its count is reported as zero.
+    ``creatable`` receives, per rule, the open records its create step admits.
     """
     spark = state.sparkSession
     obs = Observation()
@@ -92,16 +95,13 @@ def _write_state(state: DataFrame, rules: tuple[MatchRule, ...], written: list[s
     state.observe(obs, *_key_metrics(rules)).write.partitionBy("_kind").parquet(path)
     written.append(path)
     got = obs.get
+    if creatable is not None:
+        creatable[:] = [int(got.get(f"c{i}") or 0) for i in range(len(rules))]
     out = spark.read.schema(state.schema).option("basePath", path).parquet(path) \
         .where(F.col("_kind").isin("p", "m")).select(*STATE_COLUMNS)
     return out, [int(got.get(f"k{i}") or 0) if int(got.get(f"m{i}") or 0) else 0 for i in range(len(rules))]
 
 
-def _has_open(state: DataFrame, rule: MatchRule) -> bool:
-    """Whether any open record could create a master by ``rule``."""
-    return not state.where((F.col("_kind") == "p") & F.col("id").isNull() & rule.admits_create()).isEmpty()
-
-
 def _can_match(state: DataFrame, rule: MatchRule) -> bool:
     """Whether any open record shares the rule's key with a master (a small
     semi-join over the state table, read for one row at most)."""
@@ -137,14 +137,15 @@ def resolve_pool(pool: DataFrame, master: DataFrame, rules: tuple[MatchRule, ...
     pool = pool.select("link_id", "last_modified_ts", *IDENTITY_FIELDS)
     work = _working_set(pool, master, rules)
     written: list[str] = []
+    creatable: list[int] = []
     state, counts = _write_state(
         _as_state(pool, "p", id=None, last_modified_by=None, _dirty=False, _new=False)
-        .unionByName(_as_state(work, "m", link_id=None, _dirty=False, _new=False)), rules, written)
+        .unionByName(_as_state(work, "m", link_id=None, _dirty=False, _new=False)), rules, written, creatable)
     base = F.lit(next_id)
     for phase in range(len(rules) + 1):
         if phase > 0:
             rule = rules[phase - 1]
-            if not _has_open(state, rule):
+            if creatable[phase - 1] == 0:
                 continue
             open_pool = state.where((F.col("_kind") == "p") & F.col("id").isNull())
             # New ids continue above every id in the state, in winning-link order.
@@ -161,7 +162,7 @@ def resolve_pool(pool: DataFrame, master: DataFrame, rules: tuple[MatchRule, ...
                 continue
             if not created_here and not _can_match(state, rule):
                 continue
-            state, counts = _write_state(_match_pass(state, rule, author), rules, written)
+            state, counts = _write_state(_match_pass(state, rule, author), rules, written, creatable)
     spark = pool.sparkSession
     assignments = None
     for path in written:

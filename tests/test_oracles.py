@@ -1,4 +1,4 @@
-"""Each job with reference SQL equals that SQL run by DuckDB over the same tables."""
+"""Each job with a SQL file beside it equals that SQL run by DuckDB over the same tables."""
 
 import decimal
 import glob
@@ -10,8 +10,8 @@ import pytest
 from kinship.jobs.catalog import JOBS
 from kinship.jobs.oracles import oracle_queries
 
-# Jobs whose SQL pins a choice among tied rows the job may make differently.
-TIE_FREE = [n for n in sorted(oracle_queries()) if n in JOBS]
+# Every job that has a SQL statement of its result.
+WITH_SQL = [n for n in sorted(oracle_queries()) if n in JOBS]
 
 
 def norm(v):
@@ -30,7 +30,7 @@ def duck(small_dir):
     return con
 
 
-@pytest.mark.parametrize("name", TIE_FREE)
+@pytest.mark.parametrize("name", WITH_SQL)
 def test_job_equals_sql(spark, duck, small_dir, name):
     df = JOBS[name](spark, small_dir)
     rel = duck.sql(oracle_queries()[name])

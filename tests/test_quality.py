@@ -34,7 +34,9 @@ def test_length_violations_and_clean_rows_partition_the_input(spark):
 
 
 def test_version_churn_counts(spark):
-    d = lambda n: datetime(2024, 1, n) if n else None
+    def d(n):
+        return datetime(2024, 1, n) if n else None
+
     rows = [(1, d(1), d(1)), (1, d(1), d(1)), (1, d(5), d(2)), (2, d(3), d(9)), (2, d(7), d(1)), (None, d(1), d(1))]
     df = spark.createDataFrame(rows, "id bigint, last_modified timestamp_ntz, extract_ts timestamp_ntz")
     r = version_churn(df, "t").first()

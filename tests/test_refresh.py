@@ -30,6 +30,8 @@ def test_refresh_equals_rebuild(spark, small_dir):
     refreshed = metadata_refresh(previous, d.master, d.links, d.views, d.sources, d.edges, d.metadata, deltas,
                                  previous_links=e.links, previous_master=e.master)
     full = per_source_rows(d.master, d.links, d.views, d.sources, d.edges, d.metadata)
-    key = lambda r: repr(tuple(r))
-    assert sorted(refreshed.collect(), key=key) == sorted(full.collect(), key=key)
+    def ordered(df):
+        return sorted((tuple(r) for r in df.collect()), key=repr)
+
+    assert ordered(refreshed) == ordered(full)
     assert previous.exceptAll(full).count() > 0  # the refresh had real work to do

@@ -14,7 +14,9 @@ CURRENT = ("SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY
 def test_source_counts_match_brute_force(spark, small_dir):
     got = {(r["source_id"], r["patient_id"], r["uid"]): (r["joined_rows"], json.loads(r["edge_counts"]))
            for r in source_counts(spark, small_dir).collect()}
-    p = lambda t: os.path.join(small_dir, f"{t}.parquet")
+    def p(table):
+        return os.path.join(small_dir, f"{table}.parquet")
+
     sql = f"""
     WITH cp AS ({CURRENT.format(p('patient'))}), ca AS ({CURRENT.format(p('appointment'))}),
          cs AS ({CURRENT.format(p('assessment'))}), ct AS ({CURRENT.format(p('assessment_type'))}),

@@ -39,6 +39,7 @@ def brute_force(masters, links):
 
 
 def test_components_match_brute_force(spark):
+    # Identifiers, names and emails here are made up for the test.
     from datetime import date
     d1, d2 = date(1980, 1, 1), date(1990, 1, 1)
     masters = [

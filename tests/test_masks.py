@@ -28,6 +28,7 @@ def run(spark, values, fn, dtype="string"):
 
 
 def test_initial_mask_cases(spark):
+    # Names, emails and post codes here are made up for the test.
     got = run(spark, ["mary-JANE o'neil", "a.b@x.com", "SW1A 1AA", None, "Zoë", "x=y`z"], masks.mask_string_initial)
     assert got == ["M***-J*** O'****", "A.B@X.C**", "S*** ***", None, "Z*ë", "X=*`*"]
 
@@ -52,6 +53,7 @@ def test_default_masks_replace_nulls_too(spark):
 
 
 def _master(spark):
+    # A made-up golden record for the test.
     return spark.createDataFrame(
         [(1, 4123456789, "Ann", date(1980, 1, 1), datetime(2024, 1, 1), True)],
         "id bigint, nhs_number bigint, first_name string, dob date, last_modified_ts timestamp_ntz, flag boolean")

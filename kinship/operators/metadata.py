@@ -163,10 +163,14 @@ def metadata_build(master: DataFrame, links: DataFrame, views: ViewCatalog, sour
 
 
 def metadata_apply(master: DataFrame, rollups: dict[int, DataFrame], sources: list[Source],
-                   fields: list[str]) -> DataFrame:
+                   fields: list[str], methods: dict[str, str] | None = None) -> DataFrame:
     """Overwrite the configured fields on masters that have metadata, taking
     the whole row of the highest-priority source that has one (even NULLs);
-    other masters and columns are unchanged."""
+    other masters and columns are unchanged.
+
+    With ``methods`` (field -> aggregation method) each field is instead
+    re-aggregated across all sources' rows by its own method, so a later
+    treatment date from a lower-priority source is not lost."""
     prio = {s.id: (s.priority, s.id) for s in sources}
     frames = []
     for sid, df in rollups.items():
@@ -179,11 +183,16 @@ def metadata_apply(master: DataFrame, rollups: dict[int, DataFrame], sources: li
     allrows = frames[0]
     for f in frames[1:]:
         allrows = allrows.unionByName(f)
-    # Highest priority per master without a window: min over a struct led by the priority.
-    best = allrows.groupBy("patient_id").agg(
-        F.min(F.struct("_prio", "_sid", *fields)).alias("_best"))
-    best = best.select(F.col("patient_id").alias("id"), F.lit(True).alias("_has"),
-                       *[F.col(f"_best.{f}").alias(f"_m_{f}") for f in fields])
+    if methods:
+        best = allrows.groupBy(F.col("patient_id").alias("id")).agg(
+            F.lit(True).alias("_has"),
+            *[F.call_function(methods[f].lower(), F.col(f)).alias(f"_m_{f}") for f in fields])
+    else:
+        # Highest priority per master without a window: min over a struct led by the priority.
+        best = allrows.groupBy("patient_id").agg(
+            F.min(F.struct("_prio", "_sid", *fields)).alias("_best"))
+        best = best.select(F.col("patient_id").alias("id"), F.lit(True).alias("_has"),
+                           *[F.col(f"_best.{f}").alias(f"_m_{f}") for f in fields])
     joined = master.join(best, "id", "left")
     has = F.coalesce(F.col("_has"), F.lit(False))
     return joined.select(*[F.when(has, F.col(f"_m_{c}")).otherwise(F.col(c)).alias(c) if c in fields else F.col(c)

@@ -64,4 +64,4 @@ def run_domain_stream(spark: SparkSession, tables_dir: str, max_files: int | Non
     work = scratch_path(spark, "domain-stream")
     stream = landing_stream(spark, tables_dir, "patient", max_files)
     start_domain_stream(d, stream, f"{work}/out", f"{work}/checkpoint")
-    return read_domain_state(spark, f"{work}/out")
+    return read_domain_state(spark, f"{work}/out", initial=d.master)

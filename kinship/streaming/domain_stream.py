@@ -61,6 +61,13 @@ def start_domain_stream(domain: Domain, patient_stream: DataFrame, out_dir: str,
     return run_available(builder, checkpoint)
 
 
-def read_domain_state(spark: SparkSession, out_dir: str, table: str = "master") -> DataFrame:
+def read_domain_state(spark: SparkSession, out_dir: str, table: str = "master",
+                      initial: DataFrame | None = None) -> DataFrame:
+    """The table saved by the newest completed batch, or ``initial`` when no
+    batch has completed yet."""
     batches = _list_batches(spark, f"{out_dir}/state")
+    if not batches:
+        if initial is None:
+            raise FileNotFoundError(f"no completed batch under {out_dir}/state")
+        return initial
     return spark.read.parquet(f"{out_dir}/state/{BATCH_COL}={batches[-1]}/{table}")

@@ -28,7 +28,7 @@ from kinship.operators.ids import number_by_int_key
 from kinship.operators.links import LINK_COLUMNS, stage_source
 from kinship.operators.master import MASTER_COLUMNS, conform_master
 from kinship.operators.matching import MatchRule, create_masters, survive_by_key
-from kinship.session import cut_lineage, scratch_path
+from kinship.session import cut_lineage, remove_own_scratch, scratch_path
 from kinship.sources.catalog import ViewCatalog
 
 WORK_COLUMNS = ("id",) + IDENTITY_FIELDS + ("last_modified_ts", "last_modified_by")
@@ -40,6 +40,7 @@ class SourceResolution:
 
     changed_masters: DataFrame  # WORK_COLUMNS + "_new": masters created or updated
     assignments: DataFrame      # link_id, patient_id, last_modified_ts
+    scratch: list[str]          # state folders written by the passes
 
 
 STATE_COLUMNS = ("_kind", "link_id", "id") + IDENTITY_FIELDS + ("last_modified_ts", "last_modified_by",
@@ -170,7 +171,7 @@ def resolve_pool(pool: DataFrame, master: DataFrame, rules: tuple[MatchRule, ...
                 .select("link_id", F.col("id").alias("patient_id"), "last_modified_ts"))
         assignments = part if assignments is None else assignments.unionByName(part)
     changed = state.where((F.col("_kind") == "m") & F.col("_dirty")).select(*WORK_COLUMNS, "_new")
-    return SourceResolution(changed, assignments)
+    return SourceResolution(changed, assignments, written)
 
 
 def merge_master(master: DataFrame, changed: DataFrame) -> DataFrame:
@@ -208,6 +209,8 @@ def resolve_source(pool: DataFrame, master: DataFrame, links: DataFrame, rules:
     res = resolve_pool(pool, master, rules, author, next_id)
     new_master = cut_lineage(merge_master(master, res.changed_masters))
     new_links = cut_lineage(apply_assignments(links.select(*LINK_COLUMNS), res.assignments, author))
+    # The pass states are folded into the written master and links; drop them.
+    remove_own_scratch(pool.sparkSession, res.scratch)
     return new_master, new_links, res
 
 

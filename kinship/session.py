@@ -93,3 +93,20 @@ def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def remove_own_scratch(spark: SparkSession, paths: list[str]) -> None:
+    """Delete scratch folders this run created under the checkpoint root.
+
+    Only paths made by ``scratch_path`` in the same run may be passed; any
+    other path is refused, so inputs and configured locations are never
+    touched.
+    """
+    root = checkpoint_root(spark).rstrip("/") + "/kinship/"
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for p in paths:
+        if not p.startswith(root):
+            raise ValueError(f"not a scratch folder of this run: {p}")
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        path.getFileSystem(conf).delete(path, True)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from kinship.operators.snapshot import latest_snapshot
 
+
 def _violations_array(limits: dict[str, int]):
     return F.array(*[
         F.when(F.length(F.col(c)) > F.lit(n),

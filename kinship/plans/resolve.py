@@ -12,8 +12,15 @@ pooled record (a master's keys change only after it matched, and new masters
 come from the pool).  So the waterfall runs on that *working set* -- found
 with one semi-join per rule against the full master -- plus the masters it
 creates.  The full master is rewritten once per source, by replacing changed
-rows, instead of once per pass.  Pool and working set are checkpointed after
-each pass to keep plans flat; an empty pool stops the source early.
+rows, instead of once per pass.
+
+Each pass writes one state table (open records and working-set masters)
+partitioned by row kind, which cuts lineage; records it matched are written
+once into its own folder and no later pass reads them.  The same write counts,
+per rule, the open records and masters holding its keys and the records each
+create step would admit, so passes and creates that cannot do anything are
+skipped; a small semi-join confirms that a pass can match before it runs.
+The pass folders are removed once the source's master and links are written.
 """
 
 from __future__ import annotations

@@ -19,6 +19,7 @@ from kinship.operators import metadata as md
 from kinship.operators.links import LINK_COLUMNS, refresh_links, touched_links
 from kinship.operators.master import conform_master, empty_master
 from kinship.operators.matching import MatchRule
+from kinship.plans.metadata_refresh import metadata_refresh, per_source_rows
 from kinship.plans.resolve import resolve_domain
 from kinship.session import materialize
 from kinship.sources.catalog import ViewCatalog
@@ -38,21 +39,42 @@ def empty_links(spark) -> DataFrame:
 
 def run_domain(views: ViewCatalog, sources: list[Source], master: DataFrame, links: DataFrame,
                rules: tuple[MatchRule, ...], out_dir: str, edges: list[Edge] | None = None,
-               metadata: MetadataConfig | None = None, stage_touched: bool = False) -> RunResult:
+               metadata: MetadataConfig | None = None, stage_touched: bool = False,
+               previous_metadata: DataFrame | None = None, deltas: dict[str, DataFrame] | None = None) -> RunResult:
     """One full run: link upkeep, resolution, metadata build and write-back.
 
     With ``stage_touched`` every link whose time link upkeep advanced is
-    staged, besides those newer than the source's watermark."""
-    before = links.select(*LINK_COLUMNS)
-    links = materialize(refresh_links(before, views, sources), f"{out_dir}/links_refreshed")
-    touched = touched_links(before, links) if stage_touched else None
-    master, links = resolve_domain(views, sources, conform_master(master), links, rules, touched)
+    staged, besides those newer than the source's watermark.
+
+    The per-(source, master, uid) metadata table is saved under
+    ``out_dir/metadata_per_uid``.  Given the previous run's table and the rows
+    that landed since (``deltas``, by table name), only pairs whose inputs
+    changed are recomputed; the result equals a full rebuild."""
+    master_before = conform_master(master)
+    links_before = links.select(*LINK_COLUMNS)
+    links = materialize(refresh_links(links_before, views, sources), f"{out_dir}/links_refreshed")
+    touched = touched_links(links_before, links) if stage_touched else None
+    master, links = resolve_domain(views, sources, master_before, links, rules, touched)
     combined = None
     if edges is not None and metadata is not None and metadata.calcs:
-        combined, rollups = md.metadata_build(master, links, views, sources, edges, metadata)
-        stored = {sid: materialize(df, f"{out_dir}/metadata/source_id={sid}") for sid, df in rollups.items()}
-        combined = md.metadata_union(list(stored.values()), metadata.field_names())
-        master = md.metadata_apply(master, stored, sources, metadata.field_names())
+        if previous_metadata is not None and deltas is not None:
+            per_uid = metadata_refresh(previous_metadata, master, links, views, sources, edges, metadata, deltas,
+                                       previous_links=links_before, previous_master=master_before)
+        else:
+            per_uid = per_source_rows(master, links, views, sources, edges, metadata)
+        per_uid = materialize(per_uid, f"{out_dir}/metadata_per_uid")
+        rollups = {}
+        for sid in metadata.source_ids():
+            calcs = metadata.calcs_for(sid)
+            if not calcs or sid not in {s.id for s in sources}:
+                continue
+            rollups[sid] = materialize(
+                per_uid.where(F.col("source_id") == F.lit(sid)).groupBy("patient_id").agg(
+                    *[F.call_function(f.aggregation_method.lower(), F.col(f.field_name)).alias(f.field_name)
+                      for f, _ in calcs]),
+                f"{out_dir}/metadata/source_id={sid}")
+        combined = md.metadata_union(list(rollups.values()), metadata.field_names())
+        master = md.metadata_apply(master, rollups, sources, metadata.field_names())
     links = materialize(links, f"{out_dir}/links")
     master = materialize(master, f"{out_dir}/master")
     return RunResult(master, links, combined)

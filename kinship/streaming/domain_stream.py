@@ -38,24 +38,30 @@ def _list_batches(spark: SparkSession, folder: str) -> list[int]:
 
 
 def start_domain_stream(domain: Domain, patient_stream: DataFrame, out_dir: str, checkpoint: str,
-                        stage_touched: bool = True) -> StreamingQuery:
+                        stage_touched: bool = True, incremental_metadata: bool = True) -> StreamingQuery:
     """Run the daily run per landed batch.  Batches stage every link whose
     time advanced, so a change is never skipped because another source raised
-    the master time the watermark compares with."""
+    the master time the watermark compares with.  After the first batch,
+    metadata is refreshed from the batch's rows instead of rebuilt."""
     spark = domain.spark
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_dir}/landed/{BATCH_COL}={batch_id}")
         landed = spark.read.parquet(f"{out_dir}/landed").where(F.col(BATCH_COL) <= batch_id).drop(BATCH_COL)
         earlier = [b for b in _list_batches(spark, f"{out_dir}/state") if b < batch_id]
+        previous_metadata = deltas = None
         if earlier:
             prev = f"{out_dir}/state/{BATCH_COL}={earlier[-1]}"
             master, links = spark.read.parquet(f"{prev}/master"), spark.read.parquet(f"{prev}/links")
+            if incremental_metadata:
+                previous_metadata = spark.read.parquet(f"{prev}/metadata_per_uid")
+                deltas = {"patient": spark.read.parquet(f"{out_dir}/landed/{BATCH_COL}={batch_id}")}
         else:
             master, links = domain.master, domain.links
         d = Domain(spark, domain.tables.with_tables(patient=landed))
         run_domain(d.views, d.sources, master, links, PATIENT_RULES, f"{out_dir}/state/{BATCH_COL}={batch_id}",
-                   d.edges, d.metadata, stage_touched=stage_touched)
+                   d.edges, d.metadata, stage_touched=stage_touched, previous_metadata=previous_metadata,
+                   deltas=deltas)
 
     builder = patient_stream.writeStream.foreachBatch(run_batch)
     return run_available(builder, checkpoint)

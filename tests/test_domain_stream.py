@@ -33,3 +33,26 @@ def test_single_batch_equals_daily_run(spark, small_dir):
     start_domain_stream(d, landing_stream(spark, f"{work}/land", "patient", pattern="*.parquet"),
                         f"{work}/out", f"{work}/ck", stage_touched=False)
     assert rows(read_domain_state(spark, f"{work}/out", "master")) == rows(batch.master)
+
+
+def test_incremental_metadata_equals_rebuild_across_batches(spark, small_dir):
+    d = open_domain(spark, small_dir)
+    patient = d.tables["patient"]
+    work = tempfile.mkdtemp(prefix="domain-stream-")
+    os.makedirs(f"{work}/land")
+    # Two deliveries: older loads first, then the rest.
+    cutoff = patient.selectExpr("percentile_approx(extract_ts, 0.6)").first()[0]
+    parts = [patient.where(f"extract_ts <= timestamp_ntz'{cutoff}' OR extract_ts IS NULL"),
+             patient.where(f"extract_ts > timestamp_ntz'{cutoff}'")]
+    for i, part in enumerate(parts):
+        staging = tempfile.mkdtemp(prefix="landing-")
+        part.coalesce(1).write.mode("overwrite").parquet(staging)
+        os.rename(glob.glob(f"{staging}/part-*.parquet")[0], f"{work}/land/patient-{i:03d}.parquet")
+    results = []
+    for incremental in (True, False):
+        stream = landing_stream(spark, f"{work}/land", "patient", max_files=1, pattern="*.parquet")
+        out = f"{work}/out-{incremental}"
+        start_domain_stream(d, stream, out, f"{work}/ck-{incremental}", incremental_metadata=incremental)
+        results.append((rows(read_domain_state(spark, out, "master")),
+                        rows(read_domain_state(spark, out, "metadata_per_uid"))))
+    assert results[0] == results[1]

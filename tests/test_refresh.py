@@ -35,3 +35,18 @@ def test_refresh_equals_rebuild(spark, small_dir):
 
     assert ordered(refreshed) == ordered(full)
     assert previous.exceptAll(full).count() > 0  # the refresh had real work to do
+
+
+def test_run_metadata_equals_metadata_build(spark, small_dir, tmp_path):
+    from kinship.domains.patient import PATIENT_RULES
+    from kinship.operators import metadata as md
+    from kinship.plans.daily_run import run_domain
+
+    d = open_domain(spark, small_dir)
+    res = run_domain(d.views, d.sources, d.master, d.links, PATIENT_RULES, str(tmp_path / "run"), d.edges, d.metadata)
+    expected, _ = md.metadata_build(res.master, res.links, d.views, d.sources, d.edges, d.metadata)
+
+    def ordered(df):
+        return sorted((tuple(r) for r in df.collect()), key=repr)
+
+    assert ordered(res.metadata) == ordered(expected)

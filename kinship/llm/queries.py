@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinship.llm import language_id, line_dedup, mixing, packing, simhash, token_counts
+from kinship.llm import (html_text, language_id, line_dedup, mixing, packing, quality_rules, simhash, token_counts,
+                         vectors)
+from kinship.session import cut_lineage
 
 TOKENIZER = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 2048
@@ -32,6 +34,12 @@ def held_out(id_: Column) -> Column:
     return F.coalesce(F.crc32(id_.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of each page."""
+    found = html_text.extract_text(read_table(spark, tables_dir, "pages"))
+    return found.select(F.col("id").alias("page_id"), "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
 def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without the lines that others repeat."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
@@ -39,6 +47,16 @@ def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kept.select("row.doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text statistics of each document and whether it passes the fixed limits
+    and the rules learned from the labelled documents that pass them."""
+    measured = cut_lineage(quality_rules.statistics(read_table(spark, tables_dir, "documents")), "text-statistics")
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    rules = quality_rules.fit_rules(measured.where(~failed), read_table(spark, tables_dir, "labels"))
+    return measured.select(F.col("id").alias("doc_id"), *quality_rules.STATISTICS, failed.alias("base_failed"),
+                           (~failed & quality_rules.verdict(rules)).alias("kept"))
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and group of near duplicates."""
     found = simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
@@ -46,6 +64,11 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
                         "component_id")
 
 
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vector's number of near duplicates and its group of them."""
+    return vectors.near_duplicates(read_table(spark, tables_dir, "embeddings")).withColumnRenamed("id", "vec_id")
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often the training mix takes each document, in words."""
     drawn = mixing.draw(read_table(spark, tables_dir, "documents"))

@@ -1,4 +1,4 @@
-"""Command line: ``python -m kinship <job> <tables_dir> [--out DIR] [--show N]``.
+"""Command line: ``python -m kinship <job> <tables_dir> [--out DIR] [--show N] [--state DIR]``.
 
 Runs one job over a folder of Parquet tables on a local session (or the
 cluster named by ``--master``) and writes its result as Parquet, or prints
@@ -20,10 +20,11 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--out", help="write the result as Parquet here")
     p.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     p.add_argument("--master", default="local[*]")
-    p.add_argument("--shuffle-partitions", type=int, default=8)
+    p.add_argument("--shuffle-partitions", type=int, help="default: the cluster's setting")
+    p.add_argument("--state", help="folder where runs leave links, master and stream state for the next run")
     args = p.parse_args(argv)
     spark = build_session(args.master, shuffle_partitions=args.shuffle_partitions)
-    df = JOBS[args.job](spark, args.tables_dir)
+    df = JOBS[args.job](spark, args.tables_dir, **({"state_dir": args.state} if args.state else {}))
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)
     else:

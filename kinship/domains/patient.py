@@ -31,6 +31,15 @@ PATIENT_RULES: tuple[MatchRule, ...] = (
     MatchRule("email_dob", ("email_address", "dob"), ("nhs_number", "first_name", "last_name", "post_code"), ()),
 )
 
+# Where each person source keeps the identity fields, for jobs that inspect
+# records without following the registry's settings.
+IDENTITY_COLUMNS: dict[str, dict[str, str]] = {
+    "patient": {"nhs_number": "nhs_number", "first_name": "first_name", "last_name": "last_name",
+                "dob": "date_of_birth", "post_code": "post_code", "email_address": "email_address"},
+    "private_client": {"nhs_number": "nnn", "first_name": "forename", "last_name": "surname", "dob": "dob",
+                       "post_code": "post_code", "email_address": "email"},
+}
+
 # Column tags of the golden-record table.
 MASTER_TAGS: dict[str, str] = {
     "nhs_number": "DEFAULT_KEEPLENGTH",

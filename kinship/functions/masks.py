@@ -32,15 +32,17 @@ def mask_string_initial(col: Column, delimiters: str = INITIAL_DELIMITERS) -> Co
     Words start at the beginning of the value and after each delimiter.  The
     value is split into code points (``(?s).`` matches a whole surrogate pair),
     each word-initial character is upper-cased and the rest lower-cased.  NULL
-    stays NULL; the length in characters is kept.
+    stays NULL.  A character that a change of case would turn into several
+    (upper-cased sharp s) stays as it is, so the length is kept.
     """
     chars = F.regexp_extract_all(col, F.lit("(?s)."), 0)
-    cased = F.transform(
-        chars,
-        lambda c, i: F.when(i == 0, F.upper(c))
-        .when(F.element_at(chars, F.greatest(i, F.lit(1))).rlike("^" + delimiters + "$"), F.upper(c))
-        .otherwise(F.lower(c)),
-    )
+
+    def cased_character(c: Column, i: Column) -> Column:
+        starts = (i == 0) | F.element_at(chars, F.greatest(i, F.lit(1))).rlike("^" + delimiters + "$")
+        changed = F.when(starts, F.upper(c)).otherwise(F.lower(c))
+        return F.when(F.char_length(changed) == 1, changed).otherwise(c)
+
+    cased = F.transform(chars, cased_character)
     return F.when(col.isNull(), F.lit(None).cast("string")).otherwise(
         F.regexp_replace(F.array_join(cased, ""), "[a-z0-9]", "*"))
 

@@ -50,6 +50,8 @@ JOBS = {
     "approx_hot_match_keys": estimates.approx_hot_match_keys,
     "approx_appointment_delay_quantiles": estimates.approx_appointment_delay_quantiles,
     "duplicate_master_clusters": estimates.duplicate_master_clusters,
+    "golden_record_history": crosswalk.golden_record_history,
+    "identifier_veto_matches": crosswalk.identifier_veto_matches,
     "crosswalk_summary": crosswalk.crosswalk_summary,
     "master_link_counts": crosswalk.master_link_counts,
     "duplicate_identifier_masters": crosswalk.duplicate_identifier_masters,

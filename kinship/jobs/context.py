@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,6 +55,15 @@ class Domain:
         """Canonical current records of every registered source."""
         return all_source_records(self.views, self.sources)
 
+    @cached_property
+    def person_sources(self) -> list[Source]:
+        """The sources with the domain's own mapping of identity fields."""
+        return [replace(s, field_map=preset.IDENTITY_COLUMNS.get(s.root_table_name, s.field_map)) for s in self.sources]
+
+    def person_records(self) -> DataFrame:
+        """Current records of every source by the domain's own mapping."""
+        return all_source_records(self.views, self.person_sources)
+
     def source_records(self, source_id: int) -> DataFrame:
         return source_records(self.views, self.source(source_id))
 

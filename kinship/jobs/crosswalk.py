@@ -7,16 +7,23 @@ from pyspark.sql import functions as F
 
 from kinship.domains.patient import PATIENT_RULES
 from kinship.jobs.context import open_domain
-from kinship.operators import reports
+from kinship.jobs.state import LINKS, RunState
+from kinship.operators import history, reports, veto
 from kinship.operators.canonical import passes_filter, uid_text
 from kinship.operators.links import refresh_links, source_watermark as watermarks, stage_source
+from kinship.session import materialize
 
 
-def link_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+def link_refresh(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Register unseen source records as unassigned links and advance the
-    timestamps of known links, over every registered source."""
-    d = open_domain(spark, tables_dir)
-    return refresh_links(d.links, d.views, d.sources)
+    timestamps of known links, over every registered source.  The link table
+    is saved for the next run (see ``RunState``)."""
+    state = RunState(spark, state_dir)
+    d = open_domain(spark, tables_dir, **state.latest())
+    d.require_valid_registry()
+    links = materialize(refresh_links(d.links, d.views, d.sources), f"{state.run}/{LINKS}")
+    state.complete()
+    return links
 
 
 def crosswalk_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,7 +66,7 @@ def link_integrity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unassigned_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unassigned links with the reason each stays unresolved."""
     d = open_domain(spark, tables_dir)
-    return reports.unassigned_backlog(d.links, d.records())
+    return reports.unassigned_backlog(d.links, d.person_records())
 
 
 def filtered_new_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,21 +84,21 @@ def filtered_new_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def golden_record_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every source record behind each master, with disagreeing field counts."""
     d = open_domain(spark, tables_dir)
-    return reports.golden_record_sources(d.links, d.master, d.records())
+    return reports.golden_record_sources(d.links, d.master, d.person_records())
 
 
 def identifier_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records matching a master by name or email rules with a different identifier."""
     d = open_domain(spark, tables_dir)
     rules = [(i + 1, r) for i, r in enumerate(PATIENT_RULES) if "nhs_number" not in r.keys]
-    return reports.identifier_conflicts(d.records(), d.master, rules)
+    return reports.identifier_conflicts(d.person_records(), d.master, rules)
 
 
 def entity_appointment_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per master, care activity reached through its priority-1 links."""
     d = open_domain(spark, tables_dir)
     return reports.entity_activity(d.links, d.views["current_appointment"], d.views["current_assessment"],
-                                   d.sources[0].id, d.master)
+                                   d.sources[0].id, d.master, d.tables["patient"])
 
 
 def source_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,3 +120,15 @@ def source_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("source_id", F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
                       "newest_record_ts", F.coalesce("links", F.lit(0)).cast("bigint").alias("links"),
                       "newest_link_ts", "watermark", F.coalesce("pending", F.lit(0)).cast("bigint").alias("pending"))
+
+
+def golden_record_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The identity versions of each master over the saved runs."""
+    return history.identity_versions(open_domain(spark, tables_dir).tables["patient_master_run"])
+
+
+def identifier_veto_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A dry run of the veto on conflicting identifiers: which master each
+    record would match, and how many the veto refuses."""
+    d = open_domain(spark, tables_dir)
+    return veto.matches_with_veto(d.person_records(), d.master, PATIENT_RULES)

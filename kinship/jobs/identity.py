@@ -14,7 +14,7 @@ from kinship.config import IDENTITY_FIELDS
 from kinship.domains.patient import PATIENT_RULES
 from kinship.jobs.context import open_domain
 from kinship.operators.canonical import (CANONICAL_COLUMNS, canonicalize, drop_unmatchable, source_filter,
-                                         unmatchable)
+                                         source_records, unmatchable)
 from kinship.operators.links import source_watermark as watermark_per_source, stage_source
 from kinship.operators.matching import (apply_survivorship, candidates, create_masters, survivorship_updates,
                                         unmatched)
@@ -26,7 +26,7 @@ RULE = {r.name: r for r in PATIENT_RULES}
 
 def _matchable_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     d = open_domain(spark, tables_dir)
-    frames = [drop_unmatchable(d.source_records(s.id), s) for s in d.sources]
+    frames = [drop_unmatchable(source_records(d.views, s), s) for s in d.person_sources]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -102,7 +102,7 @@ def create_by_name_dob_postcode(spark: SparkSession, tables_dir: str) -> DataFra
 
 def create_by_email_dob(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Masters for records carrying only email and birth date, one per pair."""
-    recs = open_domain(spark, tables_dir).records()
+    recs = open_domain(spark, tables_dir).person_records()
     return create_masters(recs, RULE["email_dob"], tie=("source_id", "uid")).select(
         "email_address", "dob", "nhs_number", "first_name", "last_name", "post_code", "last_modified_ts")
 

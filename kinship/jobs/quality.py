@@ -4,48 +4,48 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kinship.domains.patient import DECLARED_LENGTHS, EXTRACT_TABLES, PERSON_SOURCES
+from kinship.domains.patient import DECLARED_LENGTHS, EXTRACT_TABLES, PERSON_SOURCES, catalog
+from kinship.jobs.context import open_domain
 from kinship.operators import quality
 from kinship.session import materialize, scratch_path
 from kinship.sources.catalog import TableSet
 
 
-def land_extracts(tables: TableSet, out_dir: str) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Split each landed extract into clean rows and quarantined values.
+def land_extracts(tables: TableSet, out_dir: str) -> tuple[DataFrame, TableSet]:
+    """Split each landed extract into clean and rejected rows.
 
-    Quarantined (table, row, column) values are written to ``out_dir/quarantine``;
-    clean rows of each table to ``out_dir/clean/<table>``, which is what the
-    current views should read.
+    Whole rejected rows go to ``out_dir/rejected/<table>`` and the others to
+    ``out_dir/clean/<table>``; together they are the input.  Returns the
+    values at fault, saved under ``out_dir/quarantine``, and the tables with
+    the clean rows in place of what landed, for the current views to read.
     """
     violations = None
     clean = {}
     for table, limits in DECLARED_LENGTHS.items():
         df = tables[table]
-        v = quality.length_violations(df, table, limits)
+        rejected = materialize(quality.rejected_rows(df, limits), f"{out_dir}/rejected/{table}")
+        v = quality.length_violations(rejected, table, limits)
         violations = v if violations is None else violations.unionByName(v)
         clean[table] = materialize(quality.clean_rows(df, limits), f"{out_dir}/clean/{table}")
-    return materialize(violations, f"{out_dir}/quarantine"), clean
+    return materialize(violations, f"{out_dir}/quarantine"), tables.with_tables(**clean)
 
 
 def extract_landing_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Values longer than their declared column length, quarantined apart from
-    the clean rows that go on to the current views."""
-    quarantined, _ = land_extracts(TableSet(spark, tables_dir), scratch_path(spark, "landing"))
+    """Values longer than their declared column length.  Rejected rows are saved
+    apart, and the current views are renewed from the clean rows alone."""
+    out_dir = scratch_path(spark, "landing")
+    quarantined, landed = land_extracts(TableSet(spark, tables_dir), out_dir)
+    views = catalog(landed)
+    for name, view in views.defs.items():
+        if view.table in DECLARED_LENGTHS:
+            materialize(views[name], f"{out_dir}/views/{name}")
     return quarantined
 
 
 def source_config_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Problems in the source registry: missing settings, unknown tables or
     columns, and enabled sources sharing a priority."""
-    tables = TableSet(spark, tables_dir)
-    rows = [(name, c) for name in PERSON_SOURCES if tables.has(name) for c in tables[name].columns]
-    columns = spark.createDataFrame(rows, "table_name string, column_name string")
-    return quality.validate_registry(tables["source_registry"], columns)
-
-
-def require_valid_sources(spark: SparkSession, tables_dir: str) -> None:
-    """Stop a run when the source registry has any problem."""
-    quality.require_valid_registry(source_config_validate(spark, tables_dir))
+    return open_domain(spark, tables_dir).registry_problems()
 
 
 def extract_version_churn(spark: SparkSession, tables_dir: str) -> DataFrame:

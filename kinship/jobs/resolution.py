@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinship.domains.patient import PATIENT_RULES
 from kinship.jobs.context import open_domain
+from kinship.jobs.state import MASTER, RunState
 from kinship.operators.links import stage_source
 from kinship.operators.master import conform_master, master_migrate as migrate
 from kinship.plans import daily_run
@@ -37,24 +38,30 @@ def resolve_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the waterfall for the priority-1 source's staged pool alone;
     returns the crosswalk after that source."""
     d = open_domain(spark, tables_dir)
+    d.require_valid_registry()
     source = d.sources[0]
     master = conform_master(d.master)
     pool = stage_source(d.links, master, d.views, source)
-    _, links, _ = resolve_one(pool, master, d.links, PATIENT_RULES, source.author)
+    _, links = resolve_one(pool, master, d.links, PATIENT_RULES, source.author)
     return links
 
 
-def daily_domain_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_domain_run(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """The scheduled run: refresh links, resolve, build metadata and write it
-    back; links and master are saved for the next run.  Returns the master."""
-    d = open_domain(spark, tables_dir)
+    back; links and master are saved for the next run, which starts from them
+    when it is given the same ``state_dir``.  Returns the master."""
+    state = RunState(spark, state_dir)
+    d = open_domain(spark, tables_dir, **state.latest())
     d.require_valid_registry()
-    res = daily_run.run_domain(d.views, d.sources, d.master, d.links, PATIENT_RULES,
-                               scratch_path(spark, "daily-run"), d.edges, d.metadata)
+    res = daily_run.run_domain(d.views, d.sources, d.master, d.links, PATIENT_RULES, state.run, d.edges, d.metadata)
+    state.complete()
     return res.master
 
 
-def master_migrate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Carry the saved master into the current schema, written as a new table."""
-    d = open_domain(spark, tables_dir)
-    return materialize(migrate(d.master), scratch_path(spark, "master-migrated"))
+def master_migrate(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Carry the saved master into the current schema; the result takes the old
+    table's place for runs with the same ``state_dir``."""
+    state = RunState(spark, state_dir)
+    master = materialize(migrate(open_domain(spark, tables_dir, **state.latest()).master), f"{state.run}/{MASTER}")
+    state.complete()
+    return master

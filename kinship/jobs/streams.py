@@ -3,15 +3,18 @@
 Each job reads one table's files from ``tables_dir`` as a file stream, runs
 it to completion with an available-now trigger (a scheduler would run the
 same query continuously or on an interval), and returns the folded result.
-State and outputs live under a new folder in the shared checkpoint root.
+State and outputs stay in one place per input folder, so a job that is started
+again takes in only what has landed since.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kinship.jobs.context import open_domain
-from kinship.session import scratch_path
+from kinship.session import checkpoint_root
 from kinship.streaming.activity_stream import read_activity, start_activity_stream
 from kinship.streaming.current_view import read_current_view, start_current_view
 from kinship.streaming.domain_stream import read_domain_state, start_domain_stream
@@ -22,46 +25,59 @@ def landing_stream(spark: SparkSession, folder: str, table: str, max_files: int
                    pattern: str | None = None) -> DataFrame:
     """A file stream over the files of ``folder`` matching ``pattern``
     (default ``<table>.parquet``), with the table's schema."""
-    pattern = pattern or f"{table}.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    # In braces the name is a pattern too, which a stream takes for a file as well as for a folder of files.
+    path = f"{folder.rstrip('/')}/{pattern or '{' + table + '.parquet}'}"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(path)
+
+
+def stream_home(spark: SparkSession, name: str, tables_dir: str, state_dir: str | None) -> str:
+    """Where a stream keeps its output and checkpoint: under ``state_dir``, or
+    else in the shared checkpoint folder, in one place for each input folder.  A
+    later call goes on where the last one stopped."""
+    root = state_dir or f"{checkpoint_root(spark).rstrip('/')}/kinship/streams"
+    return f"{root}/{name}-2-{hashlib.sha256(tables_dir.rstrip('/').encode()).hexdigest()[:16]}"
 
 
-def current_patient_stream(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
+def current_patient_stream(spark: SparkSession, tables_dir: str, max_files: int | None = None,
+    state_dir: str | None = None) -> DataFrame:
     """The current patient view maintained from landed extract files."""
-    work = scratch_path(spark, "current-patient-stream")
+    work = stream_home(spark, "current-patient-stream", tables_dir, state_dir)
     stream = landing_stream(spark, tables_dir, "patient", max_files)
     start_current_view(stream, "id", ["extract_ts", "last_modified"], f"{work}/out", f"{work}/checkpoint",
                        drop=("extract_ts",))
     return read_current_view(spark, f"{work}/out", "id")
 
 
-def client_link_stream(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
+def client_link_stream(spark: SparkSession, tables_dir: str, max_files: int | None = None,
+    state_dir: str | None = None) -> DataFrame:
     """Crosswalk upkeep for the private client feed as its rows arrive."""
     d = open_domain(spark, tables_dir)
     source = next(s for s in d.sources if s.root_table_name == "private_client")
-    work = scratch_path(spark, "client-link-stream")
+    work = stream_home(spark, "client-link-stream", tables_dir, state_dir)
     stream = landing_stream(spark, tables_dir, source.root_table_name, max_files)
     start_link_stream(stream, source.uid_field, source.last_modified_ts_field, f"{work}/out", f"{work}/checkpoint")
     return apply_link_updates(d.links, read_link_updates(spark, f"{work}/out"), source.id)
 
 
-def appointment_activity_stream(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
+def appointment_activity_stream(spark: SparkSession, tables_dir: str, max_files: int | None = None,
+    state_dir: str | None = None) -> DataFrame:
     """Per-patient appointment activity kept current as appointment extracts land."""
-    work = scratch_path(spark, "activity-stream")
+    work = stream_home(spark, "activity-stream", tables_dir, state_dir)
     stream = landing_stream(spark, tables_dir, "appointment", max_files)
     start_activity_stream(stream, f"{work}/out", f"{work}/checkpoint")
     return read_activity(spark, f"{work}/out")
 
 
-def run_domain_stream(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
+def run_domain_stream(spark: SparkSession, tables_dir: str, max_files: int | None = None,
+    state_dir: str | None = None) -> DataFrame:
     """The daily run applied to patient extracts as they land; returns the master
     after the last batch."""
     d = open_domain(spark, tables_dir)
-    work = scratch_path(spark, "domain-stream")
+    d.require_valid_registry()
+    work = stream_home(spark, "domain-stream", tables_dir, state_dir)
     stream = landing_stream(spark, tables_dir, "patient", max_files)
     start_domain_stream(d, stream, f"{work}/out", f"{work}/checkpoint")
     return read_domain_state(spark, f"{work}/out", initial=d.master)

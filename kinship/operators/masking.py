@@ -11,7 +11,7 @@ Matching and keys use clear values; apply masks last.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,15 +45,12 @@ class MaskingPolicy:
     type's DEFAULT mask.
     """
 
-    string_roles: frozenset[str] = field(default_factory=lambda: frozenset({"ACCOUNTADMIN", "OTHER_UNMASKED_ROLE"}))
-    number_roles: frozenset[str] = field(default_factory=lambda: frozenset(
-        {"EMH_ETL_ROLE", "R_ENGINEER_UNMASKED", "R_MULESOFT_UNMASKED", "R_COLLATE"}))
-    date_roles: frozenset[str] = field(default_factory=lambda: frozenset(
-        {"EMH_ETL_ROLE", "R_ENGINEER_UNMASKED", "R_MULESOFT_UNMASKED", "R_COLLATE"}))
-    timestamp_roles: frozenset[str] = field(default_factory=lambda: frozenset(
-        {"EMH_ETL_ROLE", "R_ENGINEER_UNMASKED", "R_MULESOFT_UNMASKED", "R_COLLATE"}))
-    number_database_roles: frozenset[str] = field(default_factory=lambda: frozenset({"EMH_ETL_ROLE"}))
-    date_database_roles: frozenset[str] = field(default_factory=lambda: frozenset({"EMH_ETL_ROLE"}))
+    string_roles: frozenset[str] = frozenset({"UNMASKED_TEXT"})
+    number_roles: frozenset[str] = frozenset({"UNMASKED_VALUES"})
+    date_roles: frozenset[str] = frozenset({"UNMASKED_VALUES"})
+    timestamp_roles: frozenset[str] = frozenset({"UNMASKED_VALUES"})
+    number_database_roles: frozenset[str] = frozenset({"UNMASKED_LOADER"})
+    date_database_roles: frozenset[str] = frozenset({"UNMASKED_LOADER"})
     pass_unknown: bool = False
 
 

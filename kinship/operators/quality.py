@@ -7,7 +7,7 @@ measures are aggregations with map-side partial aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinship.operators.snapshot import latest_snapshot
@@ -31,12 +31,21 @@ def length_violations(df: DataFrame, table_name: str, limits: dict[str, int], id
     return v.select(F.lit(table_name).alias("table_name"), "id", "extract_ts", "_x.column_name", "_x.value_length")
 
 
-def clean_rows(df: DataFrame, limits: dict[str, int]) -> DataFrame:
-    """Rows with no violating value: the remainder passed on to current views."""
+def _within(limits: dict[str, int]) -> Column:
     ok = F.lit(True)
     for c, n in limits.items():
         ok = ok & F.coalesce(F.length(F.col(c)) <= F.lit(n), F.lit(True))
-    return df.where(ok)
+    return ok
+
+
+def clean_rows(df: DataFrame, limits: dict[str, int]) -> DataFrame:
+    """Rows with no violating value: the remainder passed on to current views."""
+    return df.where(_within(limits))
+
+
+def rejected_rows(df: DataFrame, limits: dict[str, int]) -> DataFrame:
+    """The other rows, whole."""
+    return df.where(~_within(limits))
 
 
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
@@ -132,8 +141,8 @@ class InvalidRegistry(ValueError):
 
 
 def require_valid_registry(problems: DataFrame) -> None:
-    """Stop the run when any problem is found (reads at most a few rows)."""
-    found = problems.limit(20).collect()
+    """Stop the run when any problem is found (the registry has a row per source)."""
+    found = problems.collect()
     if found:
         raise InvalidRegistry("source registry problems: " + "; ".join(
             f"source {r['source_id']} {r['field']}: {r['problem']}" for r in found))

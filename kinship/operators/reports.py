@@ -144,11 +144,12 @@ def identifier_conflicts(records: DataFrame, master: DataFrame, rules) -> DataFr
 
 
 def entity_activity(links: DataFrame, appointments: DataFrame, assessments: DataFrame, source_id: int,
-                    master: DataFrame | None = None) -> DataFrame:
+                    master: DataFrame | None = None, patients: DataFrame | None = None) -> DataFrame:
     """Per master with a link of ``source_id``: appointments, attendance,
     assessments and clinicians reached through those links.
 
-    Links are deduplicated to (master, uid) first so repeated links never
+    With ``patients``, links to patients that the extract does not have are left
+    out.  Links are deduplicated to (master, uid) first so repeated links never
     double-count.  Assessments are pre-aggregated per appointment, so the
     appointment join stays many-to-one.
     """
@@ -157,6 +158,8 @@ def entity_activity(links: DataFrame, appointments: DataFrame, assessments: Data
     if master is not None:
         lk = lk.join(master.select(F.col("id").alias("patient_id")), "patient_id", "left_semi")
     lk = lk.select(F.col("patient_id").alias("_master"), F.col("uid").alias("_uid")).distinct()
+    if patients is not None:
+        lk = lk.join(patients.select(F.col("id").cast("string").alias("_uid")), "_uid", "left_semi")
     per_appt = (assessments.where(F.col("id").isNotNull() & F.col("appointment_id").isNotNull())
                 .groupBy(F.col("appointment_id").alias("_appt")).agg(F.count(F.lit(1)).alias("_assessments")))
     appts = (appointments.where(F.col("patient_id").isNotNull())

@@ -75,8 +75,8 @@ def run_domain(views: ViewCatalog, sources: list[Source], master: DataFrame, lin
                 f"{out_dir}/metadata/source_id={sid}")
         combined = md.metadata_union(list(rollups.values()), metadata.field_names())
         master = md.metadata_apply(master, rollups, sources, metadata.field_names())
-    links = materialize(links, f"{out_dir}/links")
-    master = materialize(master, f"{out_dir}/master")
+    links = materialize(links, f"{out_dir}/patient_link")
+    master = materialize(master, f"{out_dir}/patient_master")
     return RunResult(master, links, combined)
 
 

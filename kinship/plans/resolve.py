@@ -19,7 +19,9 @@ partitioned by row kind, which cuts lineage; records it matched are written
 once into its own folder and no later pass reads them.  The same write counts,
 per rule, the open records and masters holding its keys and the records each
 create step would admit, so passes and creates that cannot do anything are
-skipped; a small semi-join confirms that a pass can match before it runs.
+skipped; a small semi-join confirms that a pass can match before it runs.  A
+create step that creates nothing is still followed by its passes: masters that
+earlier passes updated may match by then.
 The pass folders are removed once the source's master and links are written.
 """
 
@@ -153,19 +155,19 @@ def resolve_pool(pool: DataFrame, master: DataFrame, rules: tuple[MatchRule, ...
     for phase in range(len(rules) + 1):
         if phase > 0:
             rule = rules[phase - 1]
-            if creatable[phase - 1] == 0:
-                continue
-            open_pool = state.where((F.col("_kind") == "p") & F.col("id").isNull())
-            # New ids continue above every id in the state, in winning-link order.
-            top = state.where(F.col("_kind") == "m").select(F.coalesce(F.max("id"), base).cast("bigint")).scalar()
-            created = number_by_int_key(create_masters(open_pool, rule), "winner", base=F.greatest(top, base))
-            state = state.unionByName(_as_state(created, "m", link_id=None, last_modified_by=author,
-                                                _dirty=True, _new=True))
+            creates = creatable[phase - 1] > 0
+            if creates:
+                open_pool = state.where((F.col("_kind") == "p") & F.col("id").isNull())
+                # New ids continue above every id in the state, in winning-link order.
+                top = state.where(F.col("_kind") == "m").select(F.coalesce(F.max("id"), base).cast("bigint")).scalar()
+                created = number_by_int_key(create_masters(open_pool, rule), "winner", base=F.greatest(top, base))
+                state = state.unionByName(_as_state(created, "m", link_id=None, last_modified_by=author,
+                                                    _dirty=True, _new=True))
             passes = list(enumerate(rules))[phase - 1:]
         else:
             passes = list(enumerate(rules))
         for i, rule in passes:
-            created_here = phase > 0 and i == phase - 1
+            created_here = phase > 0 and i == phase - 1 and creates
             if counts[i] == 0 and not created_here:
                 continue
             if not created_here and not _can_match(state, rule):
@@ -210,15 +212,15 @@ def apply_assignments(links: DataFrame, assignments: DataFrame, author: str) ->
 
 
 def resolve_source(pool: DataFrame, master: DataFrame, links: DataFrame, rules: tuple[MatchRule, ...],
-                   author: str) -> tuple[DataFrame, DataFrame, SourceResolution]:
-    """Resolve one source's staged pool; returns (master, links, details)."""
+                   author: str) -> tuple[DataFrame, DataFrame]:
+    """Resolve one source's staged pool; returns (master, links)."""
     next_id = int(master.select(F.coalesce(F.max("id"), F.lit(0))).first()[0])
     res = resolve_pool(pool, master, rules, author, next_id)
     new_master = cut_lineage(merge_master(master, res.changed_masters))
     new_links = cut_lineage(apply_assignments(links.select(*LINK_COLUMNS), res.assignments, author))
     # The pass states are folded into the written master and links; drop them.
     remove_own_scratch(pool.sparkSession, res.scratch)
-    return new_master, new_links, res
+    return new_master, new_links
 
 
 def resolve_domain(views: ViewCatalog, sources: list[Source], master: DataFrame, links: DataFrame,
@@ -235,5 +237,5 @@ def resolve_domain(views: ViewCatalog, sources: list[Source], master: DataFrame,
     links = links.select(*LINK_COLUMNS)
     for source in sorted([s for s in sources if s.enabled], key=lambda s: (s.priority, s.id)):
         pool = stage_source(links, master, views, source, touched)
-        master, links, _ = resolve_source(pool, master, links, rules, source.author)
+        master, links = resolve_source(pool, master, links, rules, source.author)
     return master, links

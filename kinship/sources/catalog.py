@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from kinship.operators.snapshot import current_extract
+from kinship.session import path_exists
 
 
 class TableSet:
@@ -32,13 +33,7 @@ class TableSet:
         return self._cache[name]
 
     def has(self, name: str) -> bool:
-        if name in self._cache:
-            return True
-        try:
-            self.table(name)
-            return True
-        except Exception:
-            return False
+        return name in self._cache or path_exists(self.spark, self.path(name))
 
     def with_tables(self, **tables: DataFrame) -> "TableSet":
         """A copy where the given tables are replaced by DataFrames."""

@@ -1,107 +1,38 @@
-"""Per-patient appointment activity kept current as appointment extracts land.
+"""Per-patient appointment activity kept current as appointments land.
 
-A later version of an appointment replaces the earlier one, so counts can
-fall.  Two stateful steps:
-
-1. per appointment id, a custom stateful operator (``applyInPandasWithState``)
-   keeps the current version in the state store and, when a batch brings a
-   better one, emits a retraction of the old version's contribution and an
-   insertion of the new one;
-2. each batch sums those signed contributions per (patient_id, actual_date)
-   and writes them under its batch id.
-
-Reading sums the deltas per (patient, date) and then per patient.  Min and
-max dates survive retractions because a date drops out only when its count
-reaches zero; dates per patient are bounded by the time span, so this state
-stays small even for the walk-in placeholder patient that holds a tenth of
-all appointments.  Per-batch work is proportional to the batch.
+The stream keeps the current version of each appointment (see
+``current_view``); activity is counted from those when it is read, so a later
+version replaces an earlier one and counts can fall.  A patient with very many
+appointments is summed up in parts like any other group.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-from kinship.streaming.sinks import batch_writer, read_batches, run_available
-
-VERSION_SCHEMA = ("extract_ts timestamp_ntz, last_modified timestamp_ntz, patient_id bigint, "
-                  "actual_date date, cancelled boolean")
-DELTA_SCHEMA = "patient_id bigint, actual_date date, d_appointments long, d_attended long, d_cancelled long"
-_VERSION_COLS = ["extract_ts", "last_modified", "patient_id", "actual_date", "cancelled"]
-
-
-def _rank(row) -> tuple:
-    """Sort key of a version: newest extract_ts, then last_modified, NULL lowest;
-    remaining fields only break exact ties deterministically."""
-    def k(v):
-        return (0, 0) if v is None or (isinstance(v, float) and pd.isna(v)) or v is pd.NaT else (1, v)
-    return (k(row[0]), k(row[1]), k(row[2]), k(row[3]), k(row[4]))
 
+from kinship.streaming.current_view import read_current_view, start_current_view
 
-def _contribution(row, sign: int) -> dict | None:
-    patient = row[2]
-    if patient is None or pd.isna(patient):
-        return None
-    actual, cancelled = row[3], row[4]
-    has_actual = actual is not None and not pd.isna(actual)
-    is_cancelled = cancelled is not None and not pd.isna(cancelled) and bool(cancelled)
-    return {"patient_id": int(patient), "actual_date": actual if has_actual else None, "d_appointments": sign,
-            "d_attended": sign if has_actual and not is_cancelled else 0, "d_cancelled": sign if is_cancelled else 0}
-
-
-def _track_versions(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    best = state.get if state.exists else None
-    old = best
-    for pdf in batches:
-        for row in pdf[_VERSION_COLS].itertuples(index=False, name=None):
-            row = tuple(None if (v is pd.NaT or (not isinstance(v, str) and pd.isna(v))) else v for v in row)
-            row = row[:2] + ((int(row[2]) if row[2] is not None else None),) + row[3:4] + (
-                (bool(row[4]) if row[4] is not None else None),)
-            if best is None or _rank(row) > _rank(best):
-                best = row
-    if best is not None and best != old:
-        state.update(best)
-        out = [c for c in (_contribution(old, -1) if old is not None else None, _contribution(best, 1)) if c]
-        if out:
-            yield pd.DataFrame(out, columns=["patient_id", "actual_date", "d_appointments", "d_attended",
-                                             "d_cancelled"])
-
-
-def activity_deltas(stream: DataFrame) -> DataFrame:
-    """Signed per-version contributions, from the per-appointment state.
-
-    The state function is shipped by value, so Python workers need not have
-    this package installed."""
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    versions = stream.where(F.col("id").isNotNull()).select("id", *_VERSION_COLS)
-    return versions.groupBy("id").applyInPandasWithState(
-        _track_versions, DELTA_SCHEMA, VERSION_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+COLUMNS = ("id", "patient_id", "actual_date", "cancelled")
 
 
 def start_activity_stream(stream: DataFrame, out_dir: str, checkpoint: str) -> StreamingQuery:
-    def prepare(batch: DataFrame, _batch_id: int) -> DataFrame:
-        return batch.groupBy("patient_id", "actual_date").agg(
-            F.sum("d_appointments").alias("d_appointments"), F.sum("d_attended").alias("d_attended"),
-            F.sum("d_cancelled").alias("d_cancelled"))
+    """Run the appointment stream over everything available and wait."""
+    order = ["extract_ts", "last_modified"]
+    return start_current_view(stream.select(*order, *COLUMNS), "id", order, out_dir, checkpoint, drop=tuple(order))
+
 
-    builder = activity_deltas(stream).writeStream.outputMode("append").foreachBatch(batch_writer(out_dir, prepare))
-    return run_available(builder, checkpoint)
+def patient_activity(appointments: DataFrame) -> DataFrame:
+    """Appointments, attendance and dates per patient, from current appointments."""
+    cancelled = F.coalesce("cancelled", F.lit(False))
+    return (appointments.where(F.col("id").isNotNull() & F.col("patient_id").isNotNull()).groupBy("patient_id").agg(
+        F.count(F.lit(1)).alias("appointments"),
+        F.count_if(F.col("actual_date").isNotNull() & ~cancelled).alias("attended"),
+        F.count_if(cancelled).alias("cancelled"),
+        F.min("actual_date").alias("first_actual_date"), F.max("actual_date").alias("last_actual_date")))
 
 
-def read_activity(spark, out_dir: str) -> DataFrame:
-    """Fold the written deltas into one row per patient with appointments."""
-    deltas = read_batches(spark, out_dir, DELTA_SCHEMA)
-    per_date = deltas.groupBy("patient_id", "actual_date").agg(
-        F.sum("d_appointments").alias("n"), F.sum("d_attended").alias("a"), F.sum("d_cancelled").alias("c"))
-    live = per_date.where(F.col("n") > 0)
-    return live.groupBy("patient_id").agg(
-        F.sum("n").cast("bigint").alias("appointments"), F.sum("a").cast("bigint").alias("attended"),
-        F.sum("c").cast("bigint").alias("cancelled"), F.min("actual_date").alias("first_actual_date"),
-        F.max("actual_date").alias("last_actual_date"))
+def read_activity(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Activity over the batches written so far."""
+    return patient_activity(read_current_view(spark, out_dir, "id"))

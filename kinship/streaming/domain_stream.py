@@ -32,7 +32,7 @@ def _list_batches(spark: SparkSession, folder: str) -> list[int]:
     for status in fs.listStatus(path):
         name = status.getPath().getName()
         if name.startswith(f"{BATCH_COL}=") and fs.exists(jvm.org.apache.hadoop.fs.Path(
-                status.getPath(), "master/_SUCCESS")):
+                status.getPath(), "patient_master/_SUCCESS")):
             out.append(int(name.split("=", 1)[1]))
     return sorted(out)
 
@@ -52,7 +52,7 @@ def start_domain_stream(domain: Domain, patient_stream: DataFrame, out_dir: str,
         previous_metadata = deltas = None
         if earlier:
             prev = f"{out_dir}/state/{BATCH_COL}={earlier[-1]}"
-            master, links = spark.read.parquet(f"{prev}/master"), spark.read.parquet(f"{prev}/links")
+            master, links = spark.read.parquet(f"{prev}/patient_master"), spark.read.parquet(f"{prev}/patient_link")
             if incremental_metadata:
                 previous_metadata = spark.read.parquet(f"{prev}/metadata_per_uid")
                 deltas = {"patient": spark.read.parquet(f"{out_dir}/landed/{BATCH_COL}={batch_id}")}
@@ -67,7 +67,7 @@ def start_domain_stream(domain: Domain, patient_stream: DataFrame, out_dir: str,
     return run_available(builder, checkpoint)
 
 
-def read_domain_state(spark: SparkSession, out_dir: str, table: str = "master",
+def read_domain_state(spark: SparkSession, out_dir: str, table: str = "patient_master",
                       initial: DataFrame | None = None) -> DataFrame:
     """The table saved by the newest completed batch, or ``initial`` when no
     batch has completed yet."""

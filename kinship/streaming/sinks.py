@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kinship.session import complete_tables
+
 BATCH_COL = "batch_id"
 
 
@@ -30,13 +32,12 @@ def batch_writer(table_dir: str, prepare: Callable[[DataFrame, int], DataFrame]
 
 
 def read_batches(spark: SparkSession, table_dir: str, schema: str | None = None) -> DataFrame:
-    """All written batches, with their ``batch_id``."""
-    try:
-        return spark.read.parquet(table_dir)
-    except Exception:
-        if schema is None:
-            raise
+    """All batches whose write has finished, with their ``batch_id``.  With a
+    ``schema``, a table without any is empty."""
+    batches = complete_tables(spark, f"{table_dir}/{BATCH_COL}=*")
+    if not batches and schema is not None:
         return spark.createDataFrame([], f"{schema}, {BATCH_COL} int")
+    return spark.read.option("basePath", table_dir).parquet(*batches or [table_dir])
 
 
 def latest_per_key(batches: DataFrame, keys: list[str]) -> DataFrame:

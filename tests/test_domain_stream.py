@@ -24,15 +24,15 @@ def test_single_batch_equals_daily_run(spark, small_dir):
     os.rename(glob.glob(f"{staging}/part-*.parquet")[0], f"{work}/land/patient-000.parquet")
     stream = landing_stream(spark, f"{work}/land", "patient", pattern="*.parquet")
     start_domain_stream(d, stream, f"{work}/out", f"{work}/ck", stage_touched=False)
-    streamed_master = read_domain_state(spark, f"{work}/out", "master")
-    streamed_links = read_domain_state(spark, f"{work}/out", "links")
+    streamed_master = read_domain_state(spark, f"{work}/out", "patient_master")
+    streamed_links = read_domain_state(spark, f"{work}/out", "patient_link")
     batch = run_domain(d.views, d.sources, d.master, d.links, PATIENT_RULES, f"{work}/batch", d.edges, d.metadata)
     assert rows(streamed_master) == rows(batch.master)
     assert rows(streamed_links) == rows(batch.links)
     # A restart finds nothing new and leaves the saved state as it was.
     start_domain_stream(d, landing_stream(spark, f"{work}/land", "patient", pattern="*.parquet"),
                         f"{work}/out", f"{work}/ck", stage_touched=False)
-    assert rows(read_domain_state(spark, f"{work}/out", "master")) == rows(batch.master)
+    assert rows(read_domain_state(spark, f"{work}/out", "patient_master")) == rows(batch.master)
 
 
 def test_incremental_metadata_equals_rebuild_across_batches(spark, small_dir):

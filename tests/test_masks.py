@@ -29,8 +29,8 @@ def run(spark, values, fn, dtype="string"):
 
 def test_initial_mask_cases(spark):
     # Names, emails and post codes here are made up for the test.
-    got = run(spark, ["mary-JANE o'neil", "a.b@x.com", "SW1A 1AA", None, "Zoë", "x=y`z"], masks.mask_string_initial)
-    assert got == ["M***-J*** O'****", "A.B@X.C**", "S*** ***", None, "Z*ë", "X=*`*"]
+    got = run(spark, ["mary-JANE o'neil", "a.b@x.com", "SW1A 1AA", None, "Zoë", "x=y`z", "ßa"], masks.mask_string_initial)
+    assert got == ["M***-J*** O'****", "A.B@X.C**", "S*** ***", None, "Z*ë", "X=*`*", "ß*"]
 
 
 @settings(max_examples=30, deadline=None)
@@ -70,11 +70,11 @@ def test_reader_without_bypass_sees_masks(spark):
 
 
 def test_bypass_roles_are_per_type(spark):
-    r = mask_table(_master(spark), TAGS, "ACCOUNTADMIN").first()
+    r = mask_table(_master(spark), TAGS, "UNMASKED_TEXT").first()
     assert r.first_name == "Ann" and r.nhs_number == 4000000009
-    r = mask_table(_master(spark), TAGS, "R_COLLATE").first()
+    r = mask_table(_master(spark), TAGS, "UNMASKED_VALUES").first()
     assert r.first_name == "***MASKED***" and r.nhs_number == 4123456789 and r.dob == date(1980, 1, 1)
-    r = mask_table(_master(spark), TAGS, "SOMEONE", database_roles={"EMH_ETL_ROLE"}).first()
+    r = mask_table(_master(spark), TAGS, "SOMEONE", database_roles={"UNMASKED_LOADER"}).first()
     assert r.nhs_number == 4123456789 and r.last_modified_ts == datetime(1900, 1, 1)
 
 

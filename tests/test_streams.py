@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from kinship.jobs.streams import landing_stream
+from kinship.jobs.streams import appointment_activity_stream, current_patient_stream, landing_stream
 from kinship.operators.snapshot import current_extract
 from kinship.streaming.activity_stream import read_activity, start_activity_stream
 from kinship.streaming.current_view import read_current_view, start_current_view
@@ -76,3 +76,24 @@ def test_link_stream_ids_do_not_depend_on_batching(spark, small_dir):
     assert results[0] == results[1]
     ids = [r[0] for r in results[0]]
     assert len(ids) == len(set(ids))
+
+
+def test_stream_jobs_go_on_where_they_stopped(spark, small_dir, tmp_path):
+    patient = spark.read.parquet(f"{small_dir}/patient.parquet")
+    tables, state = str(tmp_path / "tables"), str(tmp_path / "state")
+    patient.where("id % 2 = 0").write.parquet(f"{tables}/patient.parquet")
+    current_patient_stream(spark, tables, state_dir=state)
+    patient.where("id % 2 = 1 OR id IS NULL").write.mode("append").parquet(f"{tables}/patient.parquet")
+    got = current_patient_stream(spark, tables, state_dir=state)
+    assert rows(got.select("id", "last_modified")) == rows(current_extract(patient).select("id", "last_modified"))
+
+
+def test_activity_keeps_large_ids_beside_nulls(spark, tmp_path):
+    # Made-up appointments; the id is too large for a floating-point number.
+    big = 2 ** 53 + 1
+    spark.sql(f"""SELECT * FROM VALUES (1L, {big}L, DATE'2024-01-02', false), (2L, NULL, NULL, NULL), (3L, {big}L, NULL, true)
+              AS t(id, patient_id, actual_date, cancelled)""").selectExpr(
+        "*", "TIMESTAMP_NTZ'2024-01-01 00:00:00' AS extract_ts", "TIMESTAMP_NTZ'2024-01-01 00:00:00' AS last_modified"
+    ).write.parquet(str(tmp_path / "appointment.parquet"))
+    (found,) = appointment_activity_stream(spark, str(tmp_path), state_dir=str(tmp_path / "state")).collect()
+    assert tuple(found)[:4] == (big, 2, 1, 1)

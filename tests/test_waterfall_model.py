@@ -99,15 +99,44 @@ def random_case(seed):
     return pool, masters
 
 
+def updated_master_case():
+    """A made-up person whose master moves by an email match, after which an
+    older open record matches it by name."""
+    def row(**values):
+        return {f: None for f in IDENTITY_FIELDS} | {
+            "first_name": "Ann", "last_name": "Lee", "dob": date(1980, 1, 1)} | values
+
+    pool = [row(link_id=1, post_code="P2", email_address="e1", last_modified_ts=datetime(2024, 1, 2)),
+            row(link_id=2, post_code="P2", last_modified_ts=datetime(2024, 1, 3))]
+    return pool, [row(id=1, nhs_number=1, post_code="P1", email_address="e1", last_modified_ts=datetime(2024, 1, 1),
+                      last_modified_by="before")]
+
+
+def test_passes_follow_a_create_step_without_creations(spark):
+    pool, masters = updated_master_case()
+    assigned, expected = model(pool, masters, PATIENT_RULES, "resolve:test")
+    assert assigned == {1: 1, 2: 1} and len(expected) == 1
+    check_case(spark, pool, masters)
+
+
 @pytest.mark.parametrize("seed", [3, 11, 29])
 def test_waterfall_matches_model(spark, seed):
+    check_case(spark, *random_case(seed))
+
+
+@pytest.mark.parametrize("seed", [1, 2, 5])
+def test_small_pools_without_identifiers_match_model(spark, seed):
     pool, masters = random_case(seed)
+    check_case(spark, [r | {"nhs_number": None} for r in pool[:4]], masters)
+
+
+def check_case(spark, pool, masters):
     cols = ["link_id", "last_modified_ts", *IDENTITY_FIELDS]
     pool_df = spark.createDataFrame([tuple(r[c] for c in cols) for r in pool], POOL)
     mcols = ["id", *IDENTITY_FIELDS, "last_modified_ts", "last_modified_by"]
     master_df = conform_master(spark.createDataFrame([tuple(m[c] for c in mcols) for m in masters], MASTER))
     links_df = spark.createDataFrame([(r["link_id"], None, 1, str(r["link_id"]), None, None) for r in pool], LINKS)
-    new_master, new_links, _ = resolve_source(pool_df, master_df, links_df, PATIENT_RULES, "resolve:test")
+    new_master, new_links = resolve_source(pool_df, master_df, links_df, PATIENT_RULES, "resolve:test")
     exp_assigned, exp_masters = model(pool, masters, PATIENT_RULES, "resolve:test")
     got_assigned = {r["id"]: r["patient_id"] for r in new_links.collect() if r["patient_id"] is not None}
     assert got_assigned == exp_assigned

@@ -60,7 +60,7 @@ def _entered(name: str, attributes: str, parent: _Open) -> _Open:
     names = {m[1].lower(): next(g for g in m.groups()[1:] if g is not None) for m in _NAMES.finditer(attributes)}
     words = set(re.findall("[a-z]+", " ".join(names.values()).lower())) if names else set()
     outside = parent.outside or name in _OUTSIDE or name not in _ROOTS and not words.isdisjoint(_OUTSIDE_NAMES)
-    if name not in _CONTAINERS:
+    if name not in _CONTAINERS or name in ("html", "body"):  # many pages leave those two out
         return _Open(name, parent.path, outside)
     classes = sorted(set(re.sub(r"\d+", "", names.get("class", "")).lower().split()))
     return _Open(name, parent.path + "/" + ".".join([name, *classes]), outside)
@@ -71,7 +71,7 @@ def blocks(html: str) -> list[Block]:
     with one space between words, how much of it is links, and whether it
     stands outside any article by the names around it."""
     found: list[Block] = []
-    stack = [_Open("", "", False)]
+    stack = [_Open("", "page", False)]
     parts: list[str] = []
     linked, link_from, at = 0, -1, 0
 

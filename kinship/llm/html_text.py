@@ -2,8 +2,8 @@
 
 Pages of one site share templates, so they can settle together where the
 article is.  Each page scores its containers by the part of its running text
-they hold; containers are named by their path of tags and classes, numbers
-left out.  Votes are added up per host in Spark, and every page is then read
+they hold and votes for the best; containers are named by their path of tags
+and classes, numbers left out.  Votes are added up per host in Spark, and every page is then read
 again at its host's winning path.  A page without that path uses its own best.
 """
 
@@ -159,9 +159,9 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
         for batch in batches:
             votes: Counter[tuple[str, str]] = Counter()
             for url, html in zip(batch["url"], batch["html"]):
-                host = _host(url)
-                for path, score in container_scores(blocks(html or "")).items():
-                    votes[host, path] += score
+                scores = container_scores(blocks(html or ""))
+                if path := best_path(scores):
+                    votes[_host(url), path] += scores[path]
             yield pd.DataFrame([(*key, n) for key, n in votes.items()], columns=["host", "path", "votes"])
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -53,6 +53,6 @@ def test_incremental_metadata_equals_rebuild_across_batches(spark, small_dir):
         stream = landing_stream(spark, f"{work}/land", "patient", max_files=1, pattern="*.parquet")
         out = f"{work}/out-{incremental}"
         start_domain_stream(d, stream, out, f"{work}/ck-{incremental}", incremental_metadata=incremental)
-        results.append((rows(read_domain_state(spark, out, "master")),
+        results.append((rows(read_domain_state(spark, out, "patient_master")),
                         rows(read_domain_state(spark, out, "metadata_per_uid"))))
     assert results[0] == results[1]

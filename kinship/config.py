@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-# Canonical identity fields every source maps onto, with their Spark types.
+# Canonical identity fields of people, with their Spark types; a domain may name its own.
 CANONICAL_FIELDS: tuple[tuple[str, str], ...] = (
     ("nhs_number", "bigint"),
     ("first_name", "string"),
@@ -41,6 +41,7 @@ class Source:
     root_table_filter: str | None = None
     unmatchable_logic: str | None = None
     root_table_schema: str | None = None
+    fields: tuple[tuple[str, str], ...] = CANONICAL_FIELDS
 
     @property
     def author(self) -> str:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from kinship.jobs import crosswalk, estimates, identity, masking, metadata, quality, resolution, snapshots, streams
+from kinship.jobs import crosswalk, estimates, identity, masking, metadata, quality, resolution, snapshots, stewardship, streams
 
 JOBS = {
     "current_patient": snapshots.current_patient,
@@ -19,6 +19,11 @@ JOBS = {
     "resolve_domain": resolution.resolve_domain,
     "resolve_source": resolution.resolve_source,
     "daily_domain_run": resolution.daily_domain_run,
+    "domain_run_replay": resolution.domain_run_replay,
+    "merge_duplicate_masters": stewardship.merge_duplicate_masters,
+    "retention_purge": stewardship.retention_purge,
+    "subject_care_dataset": stewardship.subject_care_dataset,
+    "death_date_write_back": stewardship.death_date_write_back,
     "master_migrate": resolution.master_migrate,
     "metadata_build": metadata.metadata_build,
     "metadata_write_back": metadata.metadata_write_back,

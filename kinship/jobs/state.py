@@ -19,8 +19,8 @@ class RunState:
     """The runs under ``folder``; without a folder, a single run of its own that
     starts from the input tables."""
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
-        self.spark, self.folder = spark, folder
+    def __init__(self, spark: SparkSession, folder: str | None = None, tables: tuple[str, ...] = (LINKS, MASTER)):
+        self.spark, self.folder, self.tables = spark, folder, tables
         self.run = f"{folder.rstrip('/')}/run-{time.time_ns():020d}" if folder else scratch_path(spark, "run")
 
     def latest(self) -> dict[str, DataFrame]:
@@ -28,7 +28,7 @@ class RunState:
         found = {}
         for mark in complete_tables(self.spark, f"{self.folder.rstrip('/')}/run-*/complete") if self.folder else []:
             run = mark.rpartition("/")[0]
-            found |= {t: f"{run}/{t}" for t in (LINKS, MASTER) if path_exists(self.spark, f"{run}/{t}")}
+            found |= {t: f"{run}/{t}" for t in self.tables if path_exists(self.spark, f"{run}/{t}")}
         return {table: self.spark.read.parquet(path) for table, path in found.items()}
 
     def complete(self) -> None:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinship.config import CANONICAL_FIELDS, IDENTITY_FIELDS, Source
+from kinship.config import IDENTITY_FIELDS, Source
 from kinship.operators.snapshot import latest_snapshot
 from kinship.sources.catalog import ViewCatalog
 
@@ -36,7 +36,7 @@ def canonicalize(root: DataFrame, source: Source, keep: tuple[str, ...] = ()) ->
     """
     cols = [uid_text(F.expr(source.uid_field)).alias("uid"),
             F.expr(source.last_modified_ts_field).cast("timestamp_ntz").alias("last_modified_ts")]
-    for name, dtype in CANONICAL_FIELDS:
+    for name, dtype in source.fields:
         expr = source.field_map.get(name)
         cols.append((F.expr(expr) if expr else F.lit(None)).cast(dtype).alias(name))
     cols += [F.col(c) for c in keep]
@@ -70,13 +70,14 @@ def source_records(views: ViewCatalog, source: Source, with_source_id: bool = Tr
     """Current canonical records of a source: one row per non-null uid.
 
     The root view may hold several rows per key (an append-only feed); the
-    newest by the source's timestamp wins, nulls lowest.  For a root that is
-    already a current snapshot this keeps every row.
+    newest by the source's timestamp wins, nulls lowest.  A root that is a
+    current snapshot by that key is not ranked again.
     """
     recs = canonicalize(views.view(source.root_view_name), source).where(F.col("uid").isNotNull())
-    recs = latest_snapshot(recs, ["uid"], ["last_modified_ts"])
+    if not views.is_unique_by(source.root_view_name, source.uid_field):
+        recs = latest_snapshot(recs, ["uid"], ["last_modified_ts"])
     if with_source_id:
-        recs = recs.select(F.lit(source.id).cast("bigint").alias("source_id"), *CANONICAL_COLUMNS)
+        recs = recs.select(F.lit(source.id).cast("bigint").alias("source_id"), "*")
     return recs
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinship.config import Source
-from kinship.operators.canonical import CANONICAL_COLUMNS, drop_unmatchable, root_uid_rows, source_records
+from kinship.operators.canonical import drop_unmatchable, root_uid_rows, source_records
 from kinship.operators.ids import assign_ids, max_id
 from kinship.sources.catalog import ViewCatalog
 
@@ -110,9 +110,9 @@ def stage_changes(links: DataFrame, records: DataFrame, watermark: Column | None
         src_links = src_links.join(touched.select("id").distinct().withColumn("_touched", F.lit(True)), "id", "left")
         due = due | F.coalesce(F.col("_touched"), F.lit(False))
     staged = (src_links.where(due).select(F.col("id").alias("link_id"), "source_id", "uid")
-              .join(records.select(*CANONICAL_COLUMNS), "uid"))
+              .join(records.drop("source_id"), "uid"))
     staged = drop_unmatchable(staged, source)
-    return staged.select("link_id", "source_id", *CANONICAL_COLUMNS)
+    return staged.select("link_id", "source_id", *[c for c in records.columns if c != "source_id"])
 
 
 def touched_links(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -23,7 +23,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinship.config import IDENTITY_FIELDS
 from kinship.operators.snapshot import latest_snapshot
 
 
@@ -41,6 +40,11 @@ class MatchRule:
     require_null: tuple[str, ...]
     carry: tuple[str, ...]
 
+    @property
+    def fields(self) -> tuple[str, ...]:
+        """Every identity field the rule speaks of."""
+        return self.keys + self.require_null + self.carry
+
     def has_keys(self, prefix: str | None = None) -> Column:
         cond = F.lit(True)
         for k in self.keys:
@@ -87,7 +91,7 @@ def create_masters(pool: DataFrame, rule: MatchRule, ts: str = "last_modified_ts
     admitted = pool.where(rule.admits_create())
     top = latest_snapshot(admitted, list(rule.keys), [ts], tie_break=[t for t in tie if t in admitted.columns])
     cols = []
-    for f in IDENTITY_FIELDS:
+    for f in rule.fields:
         if f in rule.keys or f in rule.carry:
             cols.append(F.col(f))
         else:
@@ -104,7 +108,7 @@ def survivorship_updates(pool: DataFrame, master: DataFrame, rule: MatchRule,
     fields and timestamp (one row per master id)."""
     pk = pool.where(rule.has_keys())
     newest = latest_snapshot(pk, list(rule.keys), ["last_modified_ts"], tie_break=[t for t in tie if t in pk.columns])
-    rec = newest.select(*rule.keys, *[F.col(f).alias(f"_r_{f}") for f in IDENTITY_FIELDS],
+    rec = newest.select(*rule.keys, *[F.col(f).alias(f"_r_{f}") for f in rule.fields],
                         F.col("last_modified_ts").alias("_r_ts"))
     return master.where(rule.has_keys()).select("id", *rule.keys).join(rec, list(rule.keys)).drop(*rule.keys)
 
@@ -114,16 +118,21 @@ def apply_survivorship(master: DataFrame, updates: DataFrame, author: str | Colu
     """Apply survivorship: when the record is strictly newer than the master,
     each identity field becomes COALESCE(record, master) and the timestamp and
     author follow; otherwise the master is unchanged, NULL fields included."""
-    joined = master.join(updates, "id", "left")
+    return _survive(master.join(updates, "id", "left"), master.columns, author, dirty_col)
+
+
+def _survive(joined: DataFrame, columns: list[str], author: str | Column, dirty_col: str | None) -> DataFrame:
+    """Masters joined to their record's fields (``_r_<field>``, ``_r_ts``), with
+    the record's values where it is strictly newer."""
     newer = F.coalesce(F.col("_r_ts") > F.col("last_modified_ts"), F.lit(False))
     author_col = author if isinstance(author, Column) else F.lit(author)
-    sets = {f: F.when(newer, F.coalesce(F.col(f"_r_{f}"), F.col(f))).otherwise(F.col(f)) for f in IDENTITY_FIELDS}
+    fields = [c for c in columns if f"_r_{c}" in joined.columns]
+    sets = {f: F.when(newer, F.coalesce(F.col(f"_r_{f}"), F.col(f))).otherwise(F.col(f)) for f in fields}
     sets["last_modified_ts"] = F.when(newer, F.col("_r_ts")).otherwise(F.col("last_modified_ts"))
     sets["last_modified_by"] = F.when(newer, author_col).otherwise(F.col("last_modified_by"))
     if dirty_col:
         sets[dirty_col] = F.col(dirty_col) | newer
-    out = joined.select(*[sets.get(c, F.col(c)).alias(c) for c in master.columns])
-    return out
+    return joined.select(*[sets.get(c, F.col(c)).alias(c) for c in columns])
 
 
 def survive_by_key(master: DataFrame, pool: DataFrame, rule: MatchRule, author: str | Column,
@@ -136,17 +145,9 @@ def survive_by_key(master: DataFrame, pool: DataFrame, rule: MatchRule, author:
     pk = pool.where(rule.has_keys())
     newest = latest_snapshot(pk, list(rule.keys), ["last_modified_ts"], tie_break=[t for t in tie if t in pk.columns])
     rec = newest.select(*[F.col(k).alias(f"_k_{k}") for k in rule.keys],
-                        *[F.col(f).alias(f"_r_{f}") for f in IDENTITY_FIELDS], F.col("last_modified_ts").alias("_r_ts"))
+                        *[F.col(f).alias(f"_r_{f}") for f in rule.fields], F.col("last_modified_ts").alias("_r_ts"))
     cond = None
     for k in rule.keys:
         c = F.col(k) == F.col(f"_k_{k}")
         cond = c if cond is None else cond & c
-    joined = master.join(rec, cond, "left")
-    newer = F.coalesce(F.col("_r_ts") > F.col("last_modified_ts"), F.lit(False))
-    author_col = author if isinstance(author, Column) else F.lit(author)
-    sets = {f: F.when(newer, F.coalesce(F.col(f"_r_{f}"), F.col(f))).otherwise(F.col(f)) for f in IDENTITY_FIELDS}
-    sets["last_modified_ts"] = F.when(newer, F.col("_r_ts")).otherwise(F.col("last_modified_ts"))
-    sets["last_modified_by"] = F.when(newer, author_col).otherwise(F.col("last_modified_by"))
-    if dirty_col:
-        sets[dirty_col] = F.col(dirty_col) | newer
-    return joined.select(*[sets.get(c, F.col(c)).alias(c) for c in master.columns])
+    return _survive(master.join(rec, cond, "left"), master.columns, author, dirty_col)

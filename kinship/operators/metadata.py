@@ -87,15 +87,33 @@ def _field_type(name: str) -> str | None:
     return dict(MASTER_SCHEMA).get(name)
 
 
-def source_metadata(joined: DataFrame, calcs: list, keep_source: bool = False) -> DataFrame:
-    """Evaluate each configured calculation per (master, uid)."""
-    aggs = []
+def _is_aggregate(joined: DataFrame, calculation: str) -> bool:
+    """Whether a calculation sums up rows: only then has it a value for no rows
+    at all.  Spark answers this without reading any."""
+    return not joined.where(F.lit(False)).select(F.expr(calculation)).isEmpty()
+
+
+def calculate(joined: DataFrame, keys: list[str], calcs: list, count_as: str | None = None) -> DataFrame:
+    """Every configured calculation per ``keys``; ``count_as`` names a count of
+    the joined rows.
+
+    A calculation without an aggregate (a plain column) becomes a further
+    grouping key: a group has one row for each of its values."""
+    plain, aggregates = [], [F.count(F.lit(1)).alias(count_as)] if count_as else []
     for fld, calc in calcs:
         expr = F.expr(calc.calculation)
         dtype = _field_type(fld.field_name)
-        aggs.append((expr.cast(dtype) if dtype else expr).alias(fld.field_name))
-    keys = [ENTITY, UID] + ([SOURCE] if keep_source else [])
-    return joined.groupBy(*keys).agg(*aggs)
+        column = (expr.cast(dtype) if dtype else expr).alias(fld.field_name)
+        (aggregates if _is_aggregate(joined, calc.calculation) else plain).append(column)
+    names = keys + ([count_as] if count_as else []) + [fld.field_name for fld, _ in calcs]
+    if not aggregates:
+        return joined.select(*keys, *plain).distinct().select(*names)
+    return joined.groupBy(*keys, *plain).agg(*aggregates).select(*names)
+
+
+def source_metadata(joined: DataFrame, calcs: list, keep_source: bool = False) -> DataFrame:
+    """Evaluate each configured calculation per (master, uid)."""
+    return calculate(joined, [ENTITY, UID] + ([SOURCE] if keep_source else []), calcs)
 
 
 def source_counts(joined: DataFrame, edges: list[Edge], source: Source) -> DataFrame:
@@ -109,12 +127,8 @@ def source_counts(joined: DataFrame, edges: list[Edge], source: Source) -> DataF
 
 def source_totals(joined: DataFrame, calcs: list, source: Source) -> DataFrame:
     """Preview: the calculations and the joined-row count over a whole source."""
-    aggs = [F.count(F.lit(1)).alias("joined_rows")]
-    for fld, calc in calcs:
-        dtype = _field_type(fld.field_name)
-        expr = F.expr(calc.calculation)
-        aggs.append((expr.cast(dtype) if dtype else expr).alias(fld.field_name))
-    return joined.agg(*aggs).select(F.lit(source.id).cast("bigint").alias("source_id"), "*")
+    totals = calculate(joined, [], calcs, "joined_rows")
+    return totals.select(F.lit(source.id).cast("bigint").alias("source_id"), "*")
 
 
 def metadata_rollup(per_uid: DataFrame, calcs: list) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from kinship.config import Edge, MetadataConfig, Source
 from kinship.operators import metadata as md
 from kinship.operators.links import LINK_COLUMNS, refresh_links, touched_links
-from kinship.operators.master import conform_master, empty_master
+from kinship.operators.master import empty_master
 from kinship.operators.matching import MatchRule
 from kinship.plans.metadata_refresh import metadata_refresh, per_source_rows
 from kinship.plans.resolve import resolve_domain
@@ -40,7 +40,8 @@ def empty_links(spark) -> DataFrame:
 def run_domain(views: ViewCatalog, sources: list[Source], master: DataFrame, links: DataFrame,
                rules: tuple[MatchRule, ...], out_dir: str, edges: list[Edge] | None = None,
                metadata: MetadataConfig | None = None, stage_touched: bool = False,
-               previous_metadata: DataFrame | None = None, deltas: dict[str, DataFrame] | None = None) -> RunResult:
+               previous_metadata: DataFrame | None = None, deltas: dict[str, DataFrame] | None = None,
+               entity: str = "patient") -> RunResult:
     """One full run: link upkeep, resolution, metadata build and write-back.
 
     With ``stage_touched`` every link whose time link upkeep advanced is
@@ -49,8 +50,10 @@ def run_domain(views: ViewCatalog, sources: list[Source], master: DataFrame, lin
     The per-(source, master, uid) metadata table is saved under
     ``out_dir/metadata_per_uid``.  Given the previous run's table and the rows
     that landed since (``deltas``, by table name), only pairs whose inputs
-    changed are recomputed; the result equals a full rebuild."""
-    master_before = conform_master(master)
+    changed are recomputed; the result equals a full rebuild.
+
+    Links and master are saved as ``<entity>_link`` and ``<entity>_master``."""
+    master_before = master
     links_before = links.select(*LINK_COLUMNS)
     links = materialize(refresh_links(links_before, views, sources), f"{out_dir}/links_refreshed")
     touched = touched_links(links_before, links) if stage_touched else None
@@ -75,8 +78,8 @@ def run_domain(views: ViewCatalog, sources: list[Source], master: DataFrame, lin
                 f"{out_dir}/metadata/source_id={sid}")
         combined = md.metadata_union(list(rollups.values()), metadata.field_names())
         master = md.metadata_apply(master, rollups, sources, metadata.field_names())
-    links = materialize(links, f"{out_dir}/patient_link")
-    master = materialize(master, f"{out_dir}/patient_master")
+    links = materialize(links, f"{out_dir}/{entity}_link")
+    master = materialize(master, f"{out_dir}/{entity}_master")
     return RunResult(master, links, combined)
 
 

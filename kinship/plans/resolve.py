@@ -32,28 +32,35 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from kinship.config import IDENTITY_FIELDS, Source
+from kinship.config import Source
 from kinship.operators.ids import number_by_int_key
 from kinship.operators.links import LINK_COLUMNS, stage_source
-from kinship.operators.master import MASTER_COLUMNS, conform_master
+from kinship.operators.master import MASTER_DEFAULTS
 from kinship.operators.matching import MatchRule, create_masters, survive_by_key
 from kinship.session import cut_lineage, remove_own_scratch, scratch_path
 from kinship.sources.catalog import ViewCatalog
 
-WORK_COLUMNS = ("id",) + IDENTITY_FIELDS + ("last_modified_ts", "last_modified_by")
+def identity_fields(rules: tuple[MatchRule, ...]) -> list[str]:
+    """The identity fields of a domain: all that its match rules speak of."""
+    return list(dict.fromkeys(f for rule in rules for f in rule.fields))
+
+
+def work_columns(rules: tuple[MatchRule, ...]) -> list[str]:
+    """Columns of a master that resolution reads and changes."""
+    return ["id", *identity_fields(rules), "last_modified_ts", "last_modified_by"]
 
 
 @dataclass
 class SourceResolution:
     """What resolving one source changed."""
 
-    changed_masters: DataFrame  # WORK_COLUMNS + "_new": masters created or updated
+    changed_masters: DataFrame  # work_columns + "_new": masters created or updated
     assignments: DataFrame      # link_id, patient_id, last_modified_ts
     scratch: list[str]          # state folders written by the passes
 
 
-STATE_COLUMNS = ("_kind", "link_id", "id") + IDENTITY_FIELDS + ("last_modified_ts", "last_modified_by",
-                                                                 "_dirty", "_new")
+def _state_columns(rules: tuple[MatchRule, ...]) -> list[str]:
+    return ["_kind", "link_id", *work_columns(rules), "_dirty", "_new"]
 
 
 def _working_set(pool: DataFrame, master: DataFrame, rules: tuple[MatchRule, ...]) -> DataFrame:
@@ -63,13 +70,13 @@ def _working_set(pool: DataFrame, master: DataFrame, rules: tuple[MatchRule, ...
         keys = pool.where(rule.has_keys()).select(*rule.keys).distinct()
         part = master.where(rule.has_keys()).join(keys, list(rule.keys), "left_semi").select("id")
         ids = part if ids is None else ids.unionByName(part)
-    return master.join(ids.distinct(), "id", "left_semi").select(*WORK_COLUMNS)
+    return master.join(ids.distinct(), "id", "left_semi").select(*work_columns(rules))
 
 
-def _as_state(df: DataFrame, kind: str, **fixed) -> DataFrame:
+def _as_state(df: DataFrame, kind: str, rules: tuple[MatchRule, ...], **fixed) -> DataFrame:
     cols = []
     types = {"link_id": "bigint", "id": "bigint", "last_modified_by": "string", "_dirty": "boolean", "_new": "boolean"}
-    for c in STATE_COLUMNS:
+    for c in _state_columns(rules):
         if c == "_kind":
             cols.append(F.lit(kind).alias(c))
         elif c in fixed:
@@ -108,10 +115,16 @@ def _write_state(state: DataFrame, rules: tuple[MatchRule, ...], written: list[s
     if creatable is not None:
         creatable[:] = [int(got.get(f"c{i}") or 0) for i in range(len(rules))]
     out = spark.read.schema(state.schema).option("basePath", path).parquet(path) \
-        .where(F.col("_kind").isin("p", "m")).select(*STATE_COLUMNS)
+        .where(F.col("_kind").isin("p", "m")).select(*_state_columns(rules))
     return out, [int(got.get(f"k{i}") or 0) if int(got.get(f"m{i}") or 0) else 0 for i in range(len(rules))]
 
 
+def _null_fields(created: DataFrame, state: DataFrame, fields: list[str]) -> DataFrame:
+    """New masters with NULL in the identity fields that their rule leaves out."""
+    return created.select("*", *[F.lit(None).cast(state.schema[f].dataType).alias(f)
+                                 for f in fields if f not in created.columns])
+
+
 def _can_match(state: DataFrame, rule: MatchRule) -> bool:
     """Whether any open record shares the rule's key with a master (a small
     semi-join over the state table, read for one row at most)."""
@@ -120,18 +133,19 @@ def _can_match(state: DataFrame, rule: MatchRule) -> bool:
     return not open_pool.join(masters, list(rule.keys), "left_semi").isEmpty()
 
 
-def _match_pass(state: DataFrame, rule: MatchRule, author: str) -> DataFrame:
+def _match_pass(state: DataFrame, rule: MatchRule, rules: tuple[MatchRule, ...], author: str) -> DataFrame:
     """One pass: link open records to the lowest master id sharing the rule's
     key, and let the newest such record survive onto each matched master."""
     pool = state.where(F.col("_kind") == "p")
     work = state.where(F.col("_kind") == "m").drop("_kind", "link_id")
     open_pool = pool.where(F.col("id").isNull())
     best = work.where(rule.has_keys()).groupBy(*rule.keys).agg(F.min("id").alias("_best"))
-    new_work = _as_state(survive_by_key(work, open_pool, rule, author, dirty_col="_dirty"), "m", link_id=None)
+    new_work = _as_state(survive_by_key(work, open_pool, rule, author, dirty_col="_dirty"), "m", rules,
+                         link_id=None)
     new_pool = (pool.join(best, list(rule.keys), "left")
                 .withColumn("id", F.coalesce("id", "_best"))
                 .withColumn("_kind", F.when(F.col("id").isNotNull(), F.lit("a")).otherwise(F.lit("p")))
-                .select(*STATE_COLUMNS))
+                .select(*_state_columns(rules)))
     return new_work.unionByName(new_pool)
 
 
@@ -144,13 +158,13 @@ def resolve_pool(pool: DataFrame, master: DataFrame, rules: tuple[MatchRule, ...
     is a single written table.  New master ids start at ``next_id + 1`` and
     follow the winning link id.
     """
-    pool = pool.select("link_id", "last_modified_ts", *IDENTITY_FIELDS)
+    pool = pool.select("link_id", "last_modified_ts", *identity_fields(rules))
     work = _working_set(pool, master, rules)
     written: list[str] = []
     creatable: list[int] = []
     state, counts = _write_state(
-        _as_state(pool, "p", id=None, last_modified_by=None, _dirty=False, _new=False)
-        .unionByName(_as_state(work, "m", link_id=None, _dirty=False, _new=False)), rules, written, creatable)
+        _as_state(pool, "p", rules, id=None, last_modified_by=None, _dirty=False, _new=False)
+        .unionByName(_as_state(work, "m", rules, link_id=None, _dirty=False, _new=False)), rules, written, creatable)
     base = F.lit(next_id)
     for phase in range(len(rules) + 1):
         if phase > 0:
@@ -161,7 +175,8 @@ def resolve_pool(pool: DataFrame, master: DataFrame, rules: tuple[MatchRule, ...
                 # New ids continue above every id in the state, in winning-link order.
                 top = state.where(F.col("_kind") == "m").select(F.coalesce(F.max("id"), base).cast("bigint")).scalar()
                 created = number_by_int_key(create_masters(open_pool, rule), "winner", base=F.greatest(top, base))
-                state = state.unionByName(_as_state(created, "m", link_id=None, last_modified_by=author,
+                created = _null_fields(created, state, identity_fields(rules))
+                state = state.unionByName(_as_state(created, "m", rules, link_id=None, last_modified_by=author,
                                                     _dirty=True, _new=True))
             passes = list(enumerate(rules))[phase - 1:]
         else:
@@ -172,28 +187,31 @@ def resolve_pool(pool: DataFrame, master: DataFrame, rules: tuple[MatchRule, ...
                 continue
             if not created_here and not _can_match(state, rule):
                 continue
-            state, counts = _write_state(_match_pass(state, rule, author), rules, written, creatable)
+            state, counts = _write_state(_match_pass(state, rule, rules, author), rules, written, creatable)
     spark = pool.sparkSession
     assignments = None
     for path in written:
         part = (spark.read.schema(state.schema).option("basePath", path).parquet(path).where(F.col("_kind") == "a")
                 .select("link_id", F.col("id").alias("patient_id"), "last_modified_ts"))
         assignments = part if assignments is None else assignments.unionByName(part)
-    changed = state.where((F.col("_kind") == "m") & F.col("_dirty")).select(*WORK_COLUMNS, "_new")
+    changed = state.where((F.col("_kind") == "m") & F.col("_dirty")).select(*work_columns(rules), "_new")
     return SourceResolution(changed, assignments, written)
 
 
 def merge_master(master: DataFrame, changed: DataFrame) -> DataFrame:
     """Replace changed masters and append created ones; other rows and columns
-    are kept as they are."""
-    updated_existing = (master.join(changed.where(~F.col("_new")).drop("_new")
-                                    .select(*[F.col(c).alias(f"_c_{c}") for c in WORK_COLUMNS]),
+    are kept as they are.  Columns that resolution does not set take their
+    default in a created master."""
+    fields = [c for c in changed.columns if c != "_new"]
+    updated_existing = (master.join(changed.where(~F.col("_new")).select(*[F.col(c).alias(f"_c_{c}") for c in fields]),
                                     F.col("id") == F.col("_c_id"), "inner"))
     updated_existing = updated_existing.select(
-        *[(F.col(f"_c_{c}") if c in WORK_COLUMNS else F.col(c)).alias(c) for c in MASTER_COLUMNS])
-    untouched = master.join(changed.select("id"), "id", "left_anti")
-    created = conform_master(changed.where(F.col("_new")).drop("_new"))
-    return conform_master(untouched).unionByName(conform_master(updated_existing)).unionByName(created)
+        *[(F.col(f"_c_{c}") if c in fields else F.col(c)).alias(c) for c in master.columns])
+    untouched = master.join(changed.select("id"), "id", "left_anti").select(*master.columns)
+    created = changed.where(F.col("_new")).select(
+        *[(F.col(f.name) if f.name in fields else F.lit(MASTER_DEFAULTS.get(f.name)).cast(f.dataType)).alias(f.name)
+          for f in master.schema.fields])
+    return untouched.unionByName(updated_existing).unionByName(created)
 
 
 def apply_assignments(links: DataFrame, assignments: DataFrame, author: str) -> DataFrame:
@@ -233,7 +251,6 @@ def resolve_domain(views: ViewCatalog, sources: list[Source], master: DataFrame,
     The watermark is the newest time of the masters a source links to, which
     another source can raise, so a changed record can be skipped.  Passing
     ``touched`` link ids (from ``touched_links``) stages those links too."""
-    master = conform_master(master)
     links = links.select(*LINK_COLUMNS)
     for source in sorted([s for s in sources if s.enabled], key=lambda s: (s.priority, s.id)):
         pool = stage_source(links, master, views, source, touched)

@@ -97,13 +97,15 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as Parquet to ``path`` and read it back.
 
     Used for tables a later run reads (links, master, metadata).  Writing to a
     fresh path and reading back also cuts lineage for the rest of the job.
+    Pass ``mode="errorifexists"`` for a place that a user names.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -83,4 +83,9 @@ class ViewCatalog:
         d = self.defs.get(name)
         return d.key if d else None
 
+    def is_unique_by(self, name: str, column: str) -> bool:
+        """Whether the view holds one row per non-null ``column``."""
+        d = self.defs.get(name)
+        return d is not None and d.versioned and d.key == column
+
     __getitem__ = view

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kinship.domains.patient import PATIENT_RULES
 from kinship.jobs.context import Domain
+from kinship.operators.master import conform_master
 from kinship.plans.daily_run import run_domain
 from kinship.streaming.sinks import BATCH_COL, run_available
 
@@ -57,7 +58,7 @@ def start_domain_stream(domain: Domain, patient_stream: DataFrame, out_dir: str,
                 previous_metadata = spark.read.parquet(f"{prev}/metadata_per_uid")
                 deltas = {"patient": spark.read.parquet(f"{out_dir}/landed/{BATCH_COL}={batch_id}")}
         else:
-            master, links = domain.master, domain.links
+            master, links = conform_master(domain.master), domain.links
         d = Domain(spark, domain.tables.with_tables(patient=landed))
         run_domain(d.views, d.sources, master, links, PATIENT_RULES, f"{out_dir}/state/{BATCH_COL}={batch_id}",
                    d.edges, d.metadata, stage_touched=stage_touched, previous_metadata=previous_metadata,

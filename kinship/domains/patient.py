@@ -69,6 +69,7 @@ DECLARED_LENGTHS: dict[str, dict[str, int]] = {
 }
 
 EXTRACT_TABLES: tuple[str, ...] = ("patient", "appointment", "assessment", "assessment_type")
+LANDED_TABLES: tuple[str, ...] = (*EXTRACT_TABLES, "private_client")
 PERSON_SOURCES: tuple[str, ...] = ("patient", "private_client")
 
 

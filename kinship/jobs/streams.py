@@ -13,6 +13,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kinship.domains.patient import LANDED_TABLES
 from kinship.jobs.context import open_domain
 from kinship.session import checkpoint_root
 from kinship.streaming.activity_stream import read_activity, start_activity_stream
@@ -33,12 +34,18 @@ def landing_stream(spark: SparkSession, folder: str, table: str, max_files: int
     return reader.parquet(path)
 
 
+def landing_streams(spark: SparkSession, folder: str, tables: tuple[str, ...],
+                    max_files: int | None = None) -> dict[str, DataFrame]:
+    """A file stream per table."""
+    return {table: landing_stream(spark, folder, table, max_files) for table in tables}
+
+
 def stream_home(spark: SparkSession, name: str, tables_dir: str, state_dir: str | None) -> str:
     """Where a stream keeps its output and checkpoint: under ``state_dir``, or
     else in the shared checkpoint folder, in one place for each input folder.  A
     later call goes on where the last one stopped."""
     root = state_dir or f"{checkpoint_root(spark).rstrip('/')}/kinship/streams"
-    return f"{root}/{name}-2-{hashlib.sha256(tables_dir.rstrip('/').encode()).hexdigest()[:16]}"
+    return f"{root}/{name}-3-{hashlib.sha256(tables_dir.rstrip('/').encode()).hexdigest()[:16]}"
 
 
 def current_patient_stream(spark: SparkSession, tables_dir: str, max_files: int | None = None,
@@ -73,11 +80,11 @@ def appointment_activity_stream(spark: SparkSession, tables_dir: str, max_files:
 
 def run_domain_stream(spark: SparkSession, tables_dir: str, max_files: int | None = None,
     state_dir: str | None = None) -> DataFrame:
-    """The daily run applied to patient extracts as they land; returns the master
+    """The daily run applied to all extracts as they land; returns the master
     after the last batch."""
     d = open_domain(spark, tables_dir)
     d.require_valid_registry()
     work = stream_home(spark, "domain-stream", tables_dir, state_dir)
-    stream = landing_stream(spark, tables_dir, "patient", max_files)
-    start_domain_stream(d, stream, f"{work}/out", f"{work}/checkpoint")
+    start_domain_stream(d, landing_streams(spark, tables_dir, LANDED_TABLES, max_files), f"{work}/out",
+                        f"{work}/checkpoint")
     return read_domain_state(spark, f"{work}/out", initial=d.master)

@@ -5,8 +5,9 @@ Operators are generic; everything specific to patients lives here.
 
 from __future__ import annotations
 
-from kinship.sources.catalog import TableSet, ViewCatalog, ViewDef
+from kinship.config import Edge, MetadataCalc, MetadataConfig, MetadataField, Source
 from kinship.operators.matching import MatchRule
+from kinship.sources.catalog import TableSet, ViewCatalog, ViewDef
 
 DOMAIN_ID = 1
 DOMAIN_NAME = "patient"
@@ -40,6 +41,22 @@ IDENTITY_COLUMNS: dict[str, dict[str, str]] = {
                        "post_code": "post_code", "email_address": "email"},
 }
 
+# The roots of both sources, the way from patients to their care, and the
+# treatment dates read off it, for jobs that do not follow the registry.
+PATIENT_ROOT = Source(id=1, name="patient", enabled=True, priority=1, root_table_name="patient",
+                      root_view_name="current_patient", uid_field="id", last_modified_ts_field="last_modified")
+CLIENT_ROOT = Source(id=2, name="private_client", enabled=True, priority=2, root_table_name="private_client",
+                     root_view_name="private_client", uid_field="client_id", last_modified_ts_field="lmd")
+CARE_EDGES: tuple[Edge, ...] = (
+    Edge(1, 1, "current_patient", "id", "current_appointment", "patient_id", 1),
+    Edge(2, 1, "current_appointment", "id", "current_assessment", "appointment_id", 2),
+)
+TREATMENT_DATES = MetadataConfig(
+    fields=(MetadataField(1, "treatment_start_date", "MIN"), MetadataField(2, "latest_discharge_date", "MAX")),
+    calcs=(MetadataCalc(1, 1, 1, "MIN(current_appointment.actual_date)"),
+           MetadataCalc(2, 2, 1, "MAX(current_assessment.actual_date)"),
+           MetadataCalc(3, 1, 2, "MIN(CAST(root.lmd AS DATE))")))
+
 # Column tags of the golden-record table.
 MASTER_TAGS: dict[str, str] = {
     "nhs_number": "DEFAULT_KEEPLENGTH",

@@ -68,5 +68,6 @@ JOBS = {
     "current_patient_stream": streams.current_patient_stream,
     "client_link_stream": streams.client_link_stream,
     "appointment_activity_stream": streams.appointment_activity_stream,
+    "treatment_dates_stream": streams.treatment_dates_stream,
     "run_domain_stream": streams.run_domain_stream,
 }

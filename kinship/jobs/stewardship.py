@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinship.config import MetadataCalc, MetadataConfig, MetadataField, Source
+from kinship.config import MetadataCalc, MetadataConfig, MetadataField
+from kinship.domains.patient import PATIENT_ROOT
 from kinship.jobs.context import open_domain
 from kinship.jobs.state import LINKS, MASTER, RunState
 from kinship.operators import care, merge, metadata, retention
@@ -21,8 +22,6 @@ RETENTION_RUN_DATE = "2025-07-01"
 DATE_OF_DEATH = MetadataConfig(
     fields=(MetadataField(1, "date_of_death", "MAX"),),
     calcs=(MetadataCalc(1, 1, PATIENTS, "root.date_of_death"),))
-PATIENT_ROOT = Source(id=PATIENTS, name="patient", enabled=True, priority=1, root_table_name="patient",
-                      root_view_name="current_patient", uid_field="id", last_modified_ts_field="last_modified")
 
 
 def merge_duplicate_masters(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:

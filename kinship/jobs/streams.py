@@ -13,13 +13,14 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kinship.domains.patient import LANDED_TABLES
+from kinship.domains.patient import CARE_EDGES, CLIENT_ROOT, LANDED_TABLES, PATIENT_ROOT, TREATMENT_DATES
 from kinship.jobs.context import open_domain
 from kinship.session import checkpoint_root
 from kinship.streaming.activity_stream import read_activity, start_activity_stream
 from kinship.streaming.current_view import read_current_view, start_current_view
 from kinship.streaming.domain_stream import read_domain_state, start_domain_stream
 from kinship.streaming.link_stream import apply_link_updates, read_link_updates, start_link_stream
+from kinship.streaming.metadata_stream import start_metadata_stream, with_streamed_metadata
 
 
 def landing_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None,
@@ -88,3 +89,17 @@ def run_domain_stream(spark: SparkSession, tables_dir: str, max_files: int | Non
     start_domain_stream(d, landing_streams(spark, tables_dir, LANDED_TABLES, max_files), f"{work}/out",
                         f"{work}/checkpoint")
     return read_domain_state(spark, f"{work}/out", initial=d.master)
+
+
+def treatment_dates_stream(spark: SparkSession, tables_dir: str, max_files: int | None = None,
+                           state_dir: str | None = None) -> DataFrame:
+    """Treatment dates of every master, kept current while patients, clients,
+    appointments and assessments land."""
+    d = open_domain(spark, tables_dir)
+    work = stream_home(spark, "treatment-dates-stream", tables_dir, state_dir)
+    streams = landing_streams(spark, tables_dir, ("patient", "private_client", "appointment", "assessment"), max_files)
+    sources = [PATIENT_ROOT, CLIENT_ROOT]
+    start_metadata_stream(d.views, d.master, d.links, streams, sources, list(CARE_EDGES), TREATMENT_DATES,
+                          f"{work}/out", f"{work}/checkpoint")
+    master = with_streamed_metadata(d.master, sources, TREATMENT_DATES, f"{work}/out")
+    return master.select("id", *TREATMENT_DATES.field_names())

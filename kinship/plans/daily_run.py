@@ -19,7 +19,7 @@ from kinship.operators import metadata as md
 from kinship.operators.links import LINK_COLUMNS, refresh_links, touched_links
 from kinship.operators.master import empty_master
 from kinship.operators.matching import MatchRule
-from kinship.plans.metadata_refresh import metadata_refresh, per_source_rows
+from kinship.plans.metadata_refresh import metadata_refresh, per_source_rows, stored_rollups
 from kinship.plans.resolve import resolve_domain
 from kinship.session import materialize
 from kinship.sources.catalog import ViewCatalog
@@ -66,16 +66,8 @@ def run_domain(views: ViewCatalog, sources: list[Source], master: DataFrame, lin
         else:
             per_uid = per_source_rows(master, links, views, sources, edges, metadata)
         per_uid = materialize(per_uid, f"{out_dir}/metadata_per_uid")
-        rollups = {}
-        for sid in metadata.source_ids():
-            calcs = metadata.calcs_for(sid)
-            if not calcs or sid not in {s.id for s in sources}:
-                continue
-            rollups[sid] = materialize(
-                per_uid.where(F.col("source_id") == F.lit(sid)).groupBy("patient_id").agg(
-                    *[F.call_function(f.aggregation_method.lower(), F.col(f.field_name)).alias(f.field_name)
-                      for f, _ in calcs]),
-                f"{out_dir}/metadata/source_id={sid}")
+        rollups = {sid: materialize(df, f"{out_dir}/metadata/source_id={sid}")
+                   for sid, df in stored_rollups(per_uid, sources, metadata).items()}
         combined = md.metadata_union(list(rollups.values()), metadata.field_names())
         master = md.metadata_apply(master, rollups, sources, metadata.field_names())
     links = materialize(links, f"{out_dir}/{entity}_link")

@@ -21,6 +21,8 @@ semi-joins that AQE broadcasts when its measured size allows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,16 @@ from kinship.operators import metadata as md
 from kinship.operators.canonical import uid_text
 from kinship.sources.catalog import ViewCatalog
 
+
+def stored_rollups(per_uid: DataFrame, sources: list[Source], config: MetadataConfig) -> dict[int, DataFrame]:
+    """Per source with calculations, the stored table rolled up per master."""
+    known = {s.id for s in sources}
+    return {sid: per_uid.where(F.col("source_id") == F.lit(sid)).groupBy("patient_id").agg(
+                *[F.call_function(f.aggregation_method.lower(), F.col(f.field_name)).alias(f.field_name)
+                  for f, _ in config.calcs_for(sid)])
+            for sid in config.source_ids() if sid in known and config.calcs_for(sid)}
+
+
 def per_source_rows(master: DataFrame, links: DataFrame, views: ViewCatalog, sources: list[Source],
                     edges: list[Edge], config: MetadataConfig, only: DataFrame | None = None) -> DataFrame:
     """Metadata per (source_id, patient_id, uid) for every source with
@@ -110,18 +122,23 @@ def changed_links(links: DataFrame, previous_links: DataFrame, master: DataFrame
 
 def metadata_refresh(previous: DataFrame, master: DataFrame, links: DataFrame, views: ViewCatalog,
                      sources: list[Source], edges: list[Edge], config: MetadataConfig,
-                     deltas: dict[str, DataFrame], previous_links: DataFrame,
+                     deltas: dict[str, DataFrame], previous_links: DataFrame | None = None,
                      previous_master: DataFrame | None = None) -> DataFrame:
     """Replace the rows of dirty (source, uid) pairs in ``previous`` with a
-    recomputation over the current inputs."""
-    dirty = changed_links(links, previous_links, master, previous_master)
+    recomputation over the current inputs.  Without ``previous_links``, links
+    and master are taken to be the same as before."""
+    changes = []
+    if previous_links is not None:
+        changes.append(changed_links(links, previous_links, master, previous_master))
     by_id = {s.id: s for s in sources}
     for sid in config.source_ids():
         if sid in by_id:
             d = dirty_root_uids(views, by_id[sid], edges, deltas)
             if d is not None:
-                dirty = dirty.unionByName(d)
-    dirty = dirty.distinct()
+                changes.append(d)
+    if not changes:
+        return previous
+    dirty = reduce(DataFrame.unionByName, changes).distinct()
     cols = previous.columns
     kept = previous.join(dirty, ["source_id", "uid"], "left_anti").select(*cols)
     fresh = per_source_rows(master, links, views, sources, edges, config, only=dirty)

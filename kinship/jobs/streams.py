@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kinship.domains.patient import CARE_EDGES, CLIENT_ROOT, LANDED_TABLES, PATIENT_ROOT, TREATMENT_DATES
 from kinship.jobs.context import open_domain
@@ -94,10 +95,12 @@ def run_domain_stream(spark: SparkSession, tables_dir: str, max_files: int | Non
 def treatment_dates_stream(spark: SparkSession, tables_dir: str, max_files: int | None = None,
                            state_dir: str | None = None) -> DataFrame:
     """Treatment dates of every master, kept current while patients, clients,
-    appointments and assessments land."""
+    appointments and assessments land.  Rows without a key do not count."""
     d = open_domain(spark, tables_dir)
     work = stream_home(spark, "treatment-dates-stream", tables_dir, state_dir)
-    streams = landing_streams(spark, tables_dir, ("patient", "private_client", "appointment", "assessment"), max_files)
+    keys = {"patient": "id", "private_client": "client_id", "appointment": "id", "assessment": "id"}
+    streams = {table: stream.where(F.col(keys[table]).isNotNull())
+               for table, stream in landing_streams(spark, tables_dir, tuple(keys), max_files).items()}
     sources = [PATIENT_ROOT, CLIENT_ROOT]
     start_metadata_stream(d.views, d.master, d.links, streams, sources, list(CARE_EDGES), TREATMENT_DATES,
                           f"{work}/out", f"{work}/checkpoint")

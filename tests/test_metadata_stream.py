@@ -10,6 +10,10 @@ def test_late_activity_updates_its_master(spark, small_dir, tmp_path):
     land, work = f"{tmp_path}/land", f"{tmp_path}/state"
     whole = {t: spark.read.parquet(f"{small_dir}/{t}.parquet")
              for t in ("patient", "private_client", "appointment", "assessment", "patient_link", "patient_master")}
+    # An invented assessment without a key, later than all others, which must not count.
+    keyless = whole["assessment"].where("appointment_id IS NOT NULL").selectExpr(
+        "NULL AS id", "* EXCEPT (id, actual_date)", "DATE'2099-01-01' AS actual_date")
+    whole["assessment"] = whole["assessment"].unionByName(keyless)
     late = "coalesce(extract_ts > timestamp_ntz'2024-06-30', false)"
     for t, df in whole.items():
         first = df.where(f"NOT {late}") if t in ("appointment", "assessment") else df

@@ -13,7 +13,7 @@ Chains of many texts run side by side, one numpy step per word position.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
@@ -192,19 +192,25 @@ def fit(samples: Sequence[tuple[str, str]], steps: int = 60, penalty: float = 1e
 
 
 def fragments(docs: DataFrame, text: str, language: str, per_language: int, words: int = 60) -> list[tuple[str, str]]:
-    """About ``per_language`` fragments of ``words`` words per language, chosen
-    and placed by hash, so that all rows count alike."""
-    labelled = docs.where(F.col(language).isNotNull() & F.col(text).isNotNull())
-    counts = labelled.groupBy(language).count().collect()
+    """A fragment of ``words`` words from each of the first ``per_language``
+    different texts of every language in the order of their hashes, or from
+    all if there are fewer.  Copies of a text count once."""
+    labelled = docs.where(F.col(language).isNotNull() & F.col(text).isNotNull()).select(
+        F.col(text).alias("text"), F.col(language).alias("lang"), F.xxhash64(text).alias("at"))
+    counts = labelled.select("lang", "at").distinct().groupBy("lang").count().collect()
     if not counts:
         return []
-    part = F.create_map(*[F.lit(x) for r in counts for x in (r[language], min(1.0, per_language / r["count"]))])
-    at = F.pmod(F.xxhash64(text), F.lit(1_000_003))
-    chosen = labelled.where(at / 1_000_003.0 < part[F.col(language)])
-    parts = F.split(text, " ")
-    start = F.pmod(F.hash(text), F.greatest(F.size(parts) - words + 1, F.lit(1))) + 1
-    rows = chosen.select(F.array_join(F.slice(parts, start, F.lit(words)), " ").alias("text"), F.col(language).alias("lang"))
-    return [(r["text"], r["lang"]) for r in rows.collect()]
+    # Hashes are spread evenly, so twice the part needed surely holds enough texts, and few more.
+    part = {r["lang"]: min(1.0, (2 * per_language + 30) / r["count"]) for r in counts}
+    last = F.create_map(*[F.lit(x) for lang, p in part.items() for x in (lang, min(int(p * 2 ** 64) - 2 ** 63, 2 ** 63 - 1))])
+    chosen = labelled.where(F.col("at") <= last[F.col("lang")]).distinct()
+    parts = F.split("text", " ")
+    start = F.pmod(F.hash("text"), F.greatest(F.size(parts) - words + 1, F.lit(1))) + 1
+    rows = chosen.select("lang", "at", F.array_join(F.slice(parts, start, F.lit(words)), " ").alias("text")).collect()
+    by_language: dict[str, list[tuple[int, str]]] = defaultdict(list)
+    for r in rows:
+        by_language[r["lang"]].append((r["at"], r["text"]))
+    return [(fragment, lang) for lang, found in by_language.items() for _, fragment in sorted(found)[:per_language]]
 
 
 def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",

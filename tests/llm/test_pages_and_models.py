@@ -76,6 +76,14 @@ def test_languages_and_code_switching(spark):
     assert {r.lang_pred for r in language_id.identify(asked, nothing).collect()} == {"und"}
 
 
+def test_copies_of_a_text_are_learned_from_once(spark):
+    rows = [("copied text", "xa")] * 5000 + [(f"text number {i}", "xa") for i in range(50)] + [("another", "xb")]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    got = Counter(language_id.fragments(docs, "text", "lang", 100))
+    assert got == Counter(set(rows))
+    assert Counter(lang for _, lang in language_id.fragments(docs, "text", "lang", 20)) == {"xa": 20, "xb": 1}
+
+
 def test_forward_backward_equals_enumeration():
     rng = np.random.default_rng(10)
     scores, transitions = rng.normal(size=(4, 3)), rng.normal(size=(3, 3))

@@ -24,8 +24,12 @@ def with_text(row: str, columns: list[str], text: str) -> list:
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents in which no language can be told: null texts and texts
-    without letters."""
-    found = language_id.identify(docs, language_id.fit_languages(docs))
+    without letters.  Without any labelled text there is no language to tell,
+    and all texts with letters stay."""
+    model = language_id.fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify(docs, model)
     rejected = found.where(F.col("lang_pred") == language_id.UNDETERMINED).select("id").distinct()
     return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["id"]), "left_anti")
 

@@ -107,6 +107,12 @@ def test_forest_tells_secrets_from_hashes(spark):
     assert len(judged) == 100 and all(r.is_secret == (r.id % 2 == 1) for r in judged)
 
 
+def test_unlabelled_documents_with_letters_stay(spark):
+    rows = [(1, "some text", None), (2, "été", None), (3, "12 ½ !!", None), (4, "", None), (5, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {1, 2}
+
+
 def test_pipeline_keeps_clean_documents_and_one_of_each_group(spark):
     rng = np.random.default_rng(11)
     texts = [" ".join(f"{w}{rng.integers(10 ** 6)}x" for w in sentences("xa", rng, 40).split()) for _ in range(30)]

@@ -33,8 +33,11 @@ _CONTAINERS = frozenset("html body main article section div td form aside nav he
 _TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre address figcaption caption tr th ul ol dl table "
                          "thead tbody hr title head summary fieldset select option button label legend".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-#: Elements that never hold article text.
-_OUTSIDE = frozenset("nav aside footer header form head title select option button dialog".split())
+#: Elements that never hold article text; in a form its labels do not either.
+_NEVER = frozenset("head title select option button".split())
+_FORM_LABELS = frozenset("label legend".split())
+#: Elements that hold none unless they wrap the page.
+_OUTSIDE = frozenset("nav aside footer header form dialog".split())
 #: Words in class, id or role that mark such elements.
 _OUTSIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
@@ -53,25 +56,54 @@ class Block(NamedTuple):
 class _Open(NamedTuple):
     name: str
     path: str
-    outside: bool
+    never: bool
+    marks: tuple[int, ...]  # the elements around it, itself included, that are marked as outside
 
 
-def _entered(name: str, attributes: str, parent: _Open) -> _Open:
+def _entered(name: str, attributes: str, parent: _Open, marked: list[str]) -> _Open:
     names = {m[1].lower(): next(g for g in m.groups()[1:] if g is not None) for m in _NAMES.finditer(attributes)}
     words = set(re.findall("[a-z]+", " ".join(names.values()).lower())) if names else set()
-    outside = parent.outside or name in _OUTSIDE or name not in _ROOTS and not words.isdisjoint(_OUTSIDE_NAMES)
+    never = parent.never or name in _NEVER or name in _FORM_LABELS and any(marked[m] == "form" for m in parent.marks)
+    marks = parent.marks
+    if name in _OUTSIDE or name not in _ROOTS and not words.isdisjoint(_OUTSIDE_NAMES):
+        marks += (len(marked),)
+        marked.append(name)
     if name not in _CONTAINERS or name in ("html", "body"):  # many pages leave those two out
-        return _Open(name, parent.path, outside)
+        return _Open(name, parent.path, never, marks)
     classes = sorted(set(re.sub(r"\d+", "", names.get("class", "")).lower().split()))
-    return _Open(name, parent.path + "/" + ".".join([name, *classes]), outside)
+    return _Open(name, parent.path + "/" + ".".join([name, *classes]), never, marks)
+
+
+def _wrappers(found: list[tuple[str, int, tuple[_Open, ...]]], marked: list[str]) -> set[int]:
+    """The marked elements that wrap the page: they hold most of its running
+    text and are forms, or have its main part or first-level heading inside, or
+    leave no unmarked text beside them.  Long reader comments do none of that."""
+    inside: Counter[int] = Counter()
+    core: set[int] = set()
+    total = free = 0
+    for text, linked, stack in found:
+        top = stack[-1]
+        if top.never:
+            continue
+        weight = len(text) - min(linked, len(text))
+        total += weight
+        free += 0 if top.marks else weight
+        for mark in top.marks:
+            inside[mark] += weight
+        if top.marks:
+            for e in stack:
+                if e.name in ("main", "h1"):
+                    core.update(e.marks)
+    return {m for m, n in inside.items() if 2 * n > total and (marked[m] == "form" or m in core or not free)}
 
 
 def blocks(html: str) -> list[Block]:
     """The text blocks of a page in order: their container's path, their text
     with one space between words, how much of it is links, and whether it
     stands outside any article by the names around it."""
-    found: list[Block] = []
-    stack = [_Open("", "page", False)]
+    found: list[tuple[str, int, tuple[_Open, ...]]] = []
+    marked: list[str] = []
+    stack = [_Open("", "page", False, ())]
     parts: list[str] = []
     linked, link_from, at = 0, -1, 0
 
@@ -79,11 +111,7 @@ def blocks(html: str) -> list[Block]:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            top = stack[-1]
-            # A header inside an article still gives the article its headings.
-            title = top.name in _HEADINGS and any(e.name in ("article", "main") for e in stack) and all(
-                e.name in ("header", *_HEADINGS) for e in stack if e.outside)
-            found.append(Block(top.path, text, linked, top.outside and not title))
+            found.append((text, linked, tuple(stack)))
         parts.clear()
         linked = 0
 
@@ -109,10 +137,19 @@ def blocks(html: str) -> list[Block]:
                 while stack[-1].name in ("p", *_HEADINGS) or stack[-1].name == name and name in ("li", "dt", "dd", "option"):
                     stack.pop()
                 if name != "hr":
-                    stack.append(_entered(name, tag["attributes"] or "", stack[-1]))
+                    stack.append(_entered(name, tag["attributes"] or "", stack[-1], marked))
     parts.append(html[at:])
     end_block()
-    return found
+    wrappers = _wrappers(found, marked)
+
+    def block(text: str, linked: int, stack: tuple[_Open, ...]) -> Block:
+        top, outside = stack[-1], [e for e in stack if e.never or not wrappers.issuperset(e.marks)]
+        # A header inside an article still gives the article its headings.
+        title = top.name in _HEADINGS and any(e.name in ("article", "main") for e in stack) and all(
+            e.name in ("header", *_HEADINGS) for e in outside)
+        return Block(top.path, text, linked, bool(outside) and not title)
+
+    return [block(*f) for f in found]
 
 
 def container_scores(page: list[Block]) -> dict[str, int]:

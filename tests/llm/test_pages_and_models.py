@@ -26,6 +26,16 @@ def test_text_of_pages(spark):
     assert got == {n: article.format(n) for n in range(3)} | {7: "Short", 8: "", 9: "plain & simple", 10: ""}
 
 
+def test_wrappers_of_a_whole_page_are_not_left_out():
+    inner = "<nav>Menu</nav><div><h1>Title</h1><p>{}</p></div><div class='sidebar'><p>Aside</p></div>".format("Text to read. " * 9)
+    text = "Title\n\n" + ("Text to read. " * 9).strip()
+    controls = "<label>Your name</label><select><option>One</option></select><button>Send</button>"
+    assert html_text.main_text(f"<body><form id='aspnetForm'>{inner}{controls}</form></body>", None) == text
+    assert html_text.main_text(f"<body><div class='has-sidebar'>{inner}</div><p>Stray</p></body>", None).startswith(text)
+    comments = "<div class='comments'><p>{}</p></div>".format("A reader says much. " * 50)
+    assert html_text.main_text(f"<body>{inner}{comments}</body>", None) == text
+
+
 def test_vector_groups_equal_brute_force(spark):
     rng = np.random.default_rng(8)
     centres = rng.normal(size=(40, 16))

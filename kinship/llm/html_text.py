@@ -1,9 +1,9 @@
 """Main text of web pages, found by consensus among the pages of a host.
 
 Pages of one site share templates, so they can settle together where the
-article is.  Each page scores its containers by the part of its running text
-they hold and votes for the best; containers are named by their path of tags
-and classes, numbers left out.  Votes are added up per host in Spark, and every page is then read
+article is.  Each page votes for the innermost container that holds all its
+running text; containers are named by their path of tags and classes, numbers
+left out.  Votes are added up per host in Spark, and every page is then read
 again at its host's winning path.  A page without that path uses its own best.
 """
 
@@ -152,9 +152,8 @@ def blocks(html: str) -> list[Block]:
     return [block(*f) for f in found]
 
 
-def container_scores(page: list[Block]) -> dict[str, int]:
-    """For each container path, up to 1000 for the part of the page's running
-    text inside it, and a little more for each level of depth."""
+def running_text(page: list[Block]) -> dict[str, int]:
+    """For each container path, the characters of running text inside it."""
     inside: dict[str, int] = defaultdict(int)
     for block in page:
         weight = 0 if block.outside else len(block.text) - min(block.linked, len(block.text))
@@ -162,19 +161,27 @@ def container_scores(page: list[Block]) -> dict[str, int]:
         while path and weight:
             inside[path] += weight
             path = path.rpartition("/")[0]
-    total = max(inside.values(), default=0)
-    return {path: round(1000 * (n / total) ** 2) + 20 * path.count("/") for path, n in inside.items() if 2 * n >= total}
+    return inside
 
 
-def best_path(scores: dict[str, int]) -> str:
-    return max(scores, key=lambda path: (scores[path], path), default="")
+def best_path(inside: dict[str, int]) -> str:
+    """The innermost container that holds all running text."""
+    return max(inside, key=lambda path: (inside[path], path.count("/"), path), default="")
 
 
 def main_text(html: str | None, host_path: str | None) -> str:
-    """The blocks in the container at ``host_path``, or else in the page's best."""
+    """The blocks in the container at ``host_path``, or else in the page's best.
+
+    Where the container holds most of what is around it, that belongs to the
+    article too, such as a headline beside the body.
+    """
     page = blocks(html or "")
-    inside = lambda path: [b.text for b in page if not b.outside and (b.path + "/").startswith(path + "/")]
-    return "\n\n".join(host_path and inside(host_path) or inside(best_path(container_scores(page))))
+    inside = running_text(page)
+    path = host_path if host_path in inside else best_path(inside)
+    own = inside.get(path, 0)
+    while (around := path.rpartition("/")[0]) and 2 * own > inside[around]:
+        path = around
+    return "\n\n".join(b.text for b in page if not b.outside and (b.path + "/").startswith((path or host_path or "") + "/"))
 
 
 def _host(url: str | None) -> str:
@@ -196,9 +203,8 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
         for batch in batches:
             votes: Counter[tuple[str, str]] = Counter()
             for url, html in zip(batch["url"], batch["html"]):
-                scores = container_scores(blocks(html or ""))
-                if path := best_path(scores):
-                    votes[_host(url), path] += scores[path]
+                if path := best_path(running_text(blocks(html or ""))):
+                    votes[_host(url), path] += 1
             yield pd.DataFrame([(*key, n) for key, n in votes.items()], columns=["host", "path", "votes"])
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

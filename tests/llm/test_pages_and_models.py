@@ -36,6 +36,13 @@ def test_wrappers_of_a_whole_page_are_not_left_out():
     assert html_text.main_text(f"<body>{inner}{comments}</body>", None) == text
 
 
+def test_headlines_stay_in_articles_of_any_length():
+    for words in (10, 10_000):
+        page = f"<article><h1>Headline</h1><div class='body'><p>{'word ' * words}</p></div></article>"
+        for host_path in (None, "page/article", "page/article/div.body"):
+            assert html_text.main_text(page, host_path) == "Headline\n\n" + ("word " * words).strip()
+
+
 def test_vector_groups_equal_brute_force(spark):
     rng = np.random.default_rng(8)
     centres = rng.normal(size=(40, 16))

@@ -42,7 +42,8 @@ def _units(vectors: np.ndarray) -> np.ndarray:
 
 def principal_axes(distinct: DataFrame) -> np.ndarray:
     """Leading principal directions of ``_SAMPLE`` vectors chosen by hash; they
-    only decide how well distant blocks are told apart, never the links."""
+    only decide how well distant blocks are told apart, never the links.  Wider
+    vectors than those have no part in the axes beyond that width."""
     rows = distinct.select("vector").orderBy(F.xxhash64("vector"), "vector").limit(_SAMPLE).toArrow()["vector"].to_pylist()
     width = max(map(len, rows), default=1)
     units = _units(np.array([r + [0.0] * (width - len(r)) for r in rows], float)) if rows else np.zeros((1, width))
@@ -88,7 +89,7 @@ def _blocks(distinct: DataFrame, distance: float) -> DataFrame:
             for width, rows in batch.groupby("width"):
                 vectors = np.stack(rows["vector"].to_numpy())
                 places = np.zeros((len(rows), _AXES))
-                places[:, :axes.shape[1]] = _units(vectors.astype(float)) @ axes[:width]
+                places[:, :axes.shape[1]] = _units(vectors.astype(float))[:, :len(axes)] @ axes[:width]
                 out = rows[["label", "width", "id", "copies"]].assign(
                     data=[v.tobytes() for v in vectors.astype(dtype)], place=list(places))
                 cells = np.floor(places / distance).astype(np.int32)

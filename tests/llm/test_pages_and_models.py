@@ -69,6 +69,15 @@ def test_vector_groups_equal_brute_force(spark):
     assert vectors.near_duplicates(table.limit(0)).count() == 0
 
 
+def test_vectors_wider_than_the_sampled_ones(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "_SAMPLE", 1)
+    rows = [(i, [1.0 + i] * (2 + i % 9), 0) for i in range(18)]
+    table = spark.createDataFrame([(i, [x + (k == 0) for k, x in enumerate(v)], g) for i, v, g in rows],
+                                  "vec_id long, embedding array<double>, label int")
+    got = {r.id: (r.n_links, r.component_id) for r in vectors.near_duplicates(table).collect()}
+    assert got == {i: (1, i % 9) for i in range(18)}
+
+
 def test_blocks_split_below_their_size(spark, monkeypatch):
     monkeypatch.setattr(vectors, "_BLOCK_ROWS", 16)
     test_vector_groups_equal_brute_force(spark)

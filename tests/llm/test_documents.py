@@ -114,6 +114,17 @@ def test_mix_meets_its_targets_and_is_repeatable(spark):
     assert Counter(r.doc_id for r in mixed.collect()) == Counter({i: n for i, n in copies.items() if n}) and max(copies.values()) <= 3
 
 
+def test_mix_of_very_many_sources(spark):
+    docs = spark.range(10_500).select(F.col("id").alias("doc_id"), F.format_string("s%05d", "id").alias("source"),
+                                      F.repeat(F.lit("w "), (F.col("id") % 50).cast("int")).alias("text"))
+    got = sorted(mixing.draw(docs).collect(), key=lambda r: r.id)
+    sizes = [i % 50 for i in range(10_500)]
+    assert np.allclose([r.target for r in got], mixing.targets(sizes, [(5, 2, 1)[i % 3] for i in range(10_500)], 3))
+    shards = Counter(s for r in got for s in r.shards)
+    assert len(shards) == 16 and max(shards.values()) - min(shards.values()) <= 4
+    assert mixing.split_quotas([2 * 10 ** 9, 7], 7, np.random.default_rng(1)).sum(axis=0).tolist() == [2 * 10 ** 9, 7]
+
+
 @pytest.fixture(scope="module")
 def tokenizer_path():
     if "TOKENIZER_DIR" not in os.environ:

@@ -31,23 +31,26 @@ FEATURES = ["length", "kind_changes", "digit_part", "distinct_part", "vowel_chan
 
 
 def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source") -> DataFrame:
-    """(id, path, value, before, after): one row for each document and distinct
-    candidate in it, with the text around its first place.  A candidate has at
-    least 16 characters, among them a letter and a digit."""
-    text = F.col("text")
-    found = F.filter(F.array_distinct(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))),
-                     lambda v: v.rlike("[0-9]") & v.rlike("[A-Za-z]"))
-
-    def around(value: Column) -> Column:
-        at = F.instr(text, value)
-        start = F.greatest(at - _BEFORE, F.lit(1))
-        return F.struct(value.alias("value"), F.substring(text, start, at - start).alias("before"),
-                        F.substring(text, at + F.char_length(value), F.lit(_AFTER)).alias("after"))
-
-    return (docs.select(F.col(id_col).alias("id"), F.col(path_col).cast("string").alias("path"),
-                        F.col(text_col).cast("string").alias("text"))
-            .select("id", "path", F.explode(F.transform(found, around)).alias("found"))
-            .select("id", "path", "found.*"))
+    """(document, id, path, value, before, after): one row for each place of a
+    candidate in a document, places with the same text around them once.  A
+    candidate has at least 16 characters, among them a letter.  ``document``
+    tells documents with equal ids apart."""
+    values, between = F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)), F.split("text", CANDIDATE, -1)
+    part = lambda name, i: F.coalesce(F.get(F.col(name), i), F.lit(""))
+
+    def place(value: Column, i: Column) -> Column:
+        # Three candidates before and two after fill the widths, having 16 characters or more.
+        before = [part(name, i - k) for k in (3, 2, 1) for name in ("between", "values")] + [part("between", i)]
+        after = [part("between", i + 1), part("values", i + 1), part("between", i + 2), part("values", i + 2)]
+        return F.struct(value.alias("value"), F.right(F.concat(*before), F.lit(_BEFORE)).alias("before"),
+                        F.left(F.concat(*after), F.lit(_AFTER)).alias("after"))
+
+    places = F.filter(F.transform("values", place), lambda p: p["value"].rlike("[A-Za-z]"))
+    return (docs.select(F.monotonically_increasing_id().alias("document"), F.col(id_col).alias("id"),
+                        F.col(path_col).cast("string").alias("path"), F.col(text_col).cast("string").alias("text"))
+            .select("document", "id", "path", values.alias("values"), between.alias("between"))
+            .select("document", "id", "path", F.explode(F.array_distinct(places)).alias("found"))
+            .select("document", "id", "path", "found.*"))
 
 
 def with_features(findings: DataFrame) -> DataFrame:
@@ -74,19 +77,30 @@ def _assembled(findings: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(known)
 
 
-def fit_forest(labelled: DataFrame, sample: int = 50_000, trees: int = 40, depth: int = 6) -> RandomForestClassificationModel:
+def fit_forest(labelled: DataFrame, sample: int = 50_000, trees: int = 40,
+               depth: int = 6) -> RandomForestClassificationModel | None:
     """Trains on the columns of ``candidates`` and ``is_secret``, on ``sample``
-    rows chosen by hash if there are more."""
+    rows chosen by hash if there are more; None if no row is labelled."""
     rows = labelled.where(F.col("is_secret").isNotNull() & F.col("value").isNotNull())
     rows = rows.orderBy(F.xxhash64("value", "before"), "value", "before").limit(sample)
+    if rows.isEmpty():
+        return None
     forest = RandomForestClassifier(labelCol="label", numTrees=trees, maxDepth=depth, seed=11)
-    return forest.fit(_assembled(rows).withColumn("label", F.col("is_secret").cast("double")))
+    # The second class exists even if all labelled rows are of the first.
+    label = F.col("is_secret").cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
+    return forest.fit(_assembled(rows).select("features", label))
 
 
-def judge(findings: DataFrame, forest: RandomForestClassificationModel, least: float = 0.5) -> DataFrame:
+def judge(findings: DataFrame, forest: RandomForestClassificationModel | None, least: float = 0.5) -> DataFrame:
     """``findings`` with ``score``, the forest's probability of a secret, and
-    ``is_secret``, whether it reaches ``least``."""
+    ``is_secret``, whether it reaches ``least``; both null without a forest.
+
+    Rows that differ only in the text around the value are places of one
+    finding, and the one with the highest score stands for it.
+    """
     columns = findings.columns
-    scored = forest.transform(_assembled(findings))
-    return (scored.withColumn("score", vector_to_array("probability")[1])
-            .select(*columns, "score", (F.col("score") >= least).alias("is_secret")))
+    scored = (findings.withColumn("score", F.lit(None).cast("double")) if forest is None else
+              forest.transform(_assembled(findings)).withColumn("score", vector_to_array("probability")[1]))
+    keys = [c for c in columns if c not in ("before", "after")]
+    best = scored.groupBy(*keys).agg(F.max(F.struct("score", "before", "after")).alias("best"))
+    return (best.select(*keys, "best.*").select(*columns, "score", (F.col("score") >= least).alias("is_secret")))

@@ -139,6 +139,22 @@ def test_unlabelled_documents_with_letters_stay(spark):
     assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {1, 2}
 
 
+def test_every_place_of_a_candidate_is_judged(spark):
+    # Invented credentials and commit hashes.
+    key, letters = "0123456789abcdef0123", "QWERTZUIOPASDFGHJK"
+    text = f"merged commit {key} then {key}, api_token = '{key}' and password: {letters}"
+    docs = spark.createDataFrame([(1, text, "a"), (1, text, "a"), (2, None, "a")], "doc_id long, text string, source string")
+    found = secrets.candidates(docs)
+    assert {(r.value, r.before, r.after) for r in found.collect()} == {
+        (v, text[max(0, at - 40):at], text[at + len(v):][:20]) for v in (key, letters)
+        for at in range(len(text)) if text.startswith(v, at)}
+    labelled = found.withColumn("is_secret", F.col("before").rlike("(token = '|password: )$"))
+    judged = secrets.judge(found, secrets.fit_forest(labelled)).collect()
+    assert Counter((r.value, r.is_secret) for r in judged) == {(key, True): 2, (letters, True): 2}
+    unknown = secrets.judge(found, secrets.fit_forest(labelled.limit(0))).collect()
+    assert len(unknown) == 4 and {(r.score, r.is_secret) for r in unknown} == {(None, None)}
+
+
 def test_pipeline_keeps_clean_documents_and_one_of_each_group(spark):
     rng = np.random.default_rng(11)
     texts = [" ".join(f"{w}{rng.integers(10 ** 6)}x" for w in sentences("xa", rng, 40).split()) for _ in range(30)]

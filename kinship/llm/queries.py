@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinship.llm import (html_text, language_id, line_dedup, mixing, packing, quality_rules, simhash, token_counts,
-                         vectors)
+from kinship.llm import (html_text, language_id, line_dedup, mixing, packing, passages, quality_rules, simhash,
+                         token_counts, vectors)
 from kinship.session import cut_lineage
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -96,3 +96,9 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language_id.fit_languages(docs, learn_from=~held_out(F.col("doc_id")))
     found = language_id.identify(docs, model)
     return found.select(F.col("id").alias("doc_id"), held_out(F.col("id")).alias("held_out"), "lang_pred", "score")
+
+
+def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without passages that an earlier one has."""
+    left = passages.remove_passages(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return left.select("row.doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))

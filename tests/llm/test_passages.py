@@ -1,0 +1,53 @@
+"""Passage removal, spelling variants and collocations against plain statements
+of what they do.  All texts are made up."""
+
+import random
+from collections import Counter
+
+from kinship.llm import passages
+
+SCHEMA = "doc_id bigint, text string, known string, row int"
+
+
+def texts_with_passages():
+    rng = random.Random(7)
+    prose = lambda n: " ".join(rng.choice("abcdefghijklmnopqrstuvwxyz") + str(rng.randrange(40)) for _ in range(n))
+    shared = [prose(n) for n in (12, 13, 14, 60)]
+    texts = [None, "", "  \n ", "one two", "same " * 40, "same " * 13, prose(3000)]
+    for i in range(60):
+        texts.append("\n".join([prose(rng.randrange(30)), rng.choice(shared), prose(5), rng.choice(shared), rng.choice(shared)]))
+    texts += [texts[20]] * 3 + [" ".join(texts[30].split()[4:40] + texts[31].split()[:30]), "\x1c\x85 é　ü " * 20, "x" * 70_000]
+    return texts
+
+
+def kept_by_brute_force(rows):
+    first = {}
+    words = [(i, (t or "").encode().split()) for i, t in rows]
+    for i, w in words:
+        for at in range(len(w) - 12):
+            key = tuple(w[at:at + 13])
+            first[key] = min(first.get(key, i), i)
+    out = []
+    for i, w in words:
+        gone = {at + j for at in range(len(w) - 12) if first[tuple(w[at:at + 13])] < i for j in range(13)}
+        out.append((i, b" ".join(x for j, x in enumerate(w) if j not in gone).decode(), len(w), len(gone)))
+    return out
+
+
+def test_passages_equal_brute_force(spark):
+    rows = list(enumerate(texts_with_passages()))
+    rows += [rows[-1], (3, rows[40][1]), (40, rows[20][1])]  # a repeated row and ids with two texts
+    random.Random(1).shuffle(rows)
+    docs = spark.createDataFrame([(i, t, "k", 0) for i, t in rows], SCHEMA).repartition(5)
+    got = passages.remove_passages(docs).select("row.doc_id", "kept_text", "n_words", "n_removed")
+    expected = kept_by_brute_force(rows)
+    assert Counter(map(tuple, got.collect())) == Counter(expected)
+    assert sum(n for *_, n in expected) > 1000
+
+
+def test_passages_without_ids_or_rows(spark):
+    text = " ".join(map(str, range(30)))
+    docs = spark.createDataFrame([(None, text, "", 0), (None, text, "", 0), (5, text, "", 0)], SCHEMA)
+    got = passages.remove_passages(docs).select("row.doc_id", "n_removed").collect()
+    assert Counter(map(tuple, got)) == Counter({(None, 0): 2, (5, 0): 1})
+    assert passages.remove_passages(docs.limit(0)).count() == 0

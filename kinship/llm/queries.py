@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinship.llm import (html_text, language_id, line_dedup, mixing, packing, passages, quality_rules, simhash,
-                         token_counts, vectors)
+from kinship.llm import (collocations, html_text, language_id, line_dedup, mixing, packing, passages, quality_rules, simhash,
+                         token_counts, variants, vectors)
 from kinship.session import cut_lineage
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -102,3 +102,13 @@ def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame
     """What is left of each document without passages that an earlier one has."""
     left = passages.remove_passages(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return left.select("row.doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each word of the documents with the more frequent word that it misspells."""
+    return variants.spelling_variants(read_table(spark, tables_dir, "documents"))
+
+
+def language_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"))

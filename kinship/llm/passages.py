@@ -30,7 +30,7 @@ SEED_WORDS = 13
 #: Bytes of text whose seeds one block of the reference holds.
 _BLOCK_BYTES = 16 << 20
 #: Words whose seeds are sorted at once.
-_WORDS_AT_ONCE = 1 << 22
+_WORDS_AT_ONCE = 1 << 20
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _BLOCK_MULTIPLIER = np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -39,7 +39,7 @@ class _WordHashes(dict):
     """64-bit hashes of words, each computed once while it is remembered."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > 200_000:
             self.clear()
         value = self[word] = xxhash.xxh64_intdigest(word)
         return value

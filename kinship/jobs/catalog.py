@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from kinship.jobs import crosswalk, estimates, identity, masking, metadata, quality, resolution, snapshots, stewardship, streams
+from kinship.jobs import crosswalk, estimates, identity, linkage, masking, metadata, quality, resolution, snapshots, stewardship, streams
 
 JOBS = {
     "current_patient": snapshots.current_patient,
@@ -55,6 +55,7 @@ JOBS = {
     "approx_hot_match_keys": estimates.approx_hot_match_keys,
     "approx_appointment_delay_quantiles": estimates.approx_appointment_delay_quantiles,
     "duplicate_master_clusters": estimates.duplicate_master_clusters,
+    "probabilistic_client_linkage": linkage.probabilistic_client_linkage,
     "golden_record_history": crosswalk.golden_record_history,
     "identifier_veto_matches": crosswalk.identifier_veto_matches,
     "crosswalk_summary": crosswalk.crosswalk_summary,

@@ -6,15 +6,23 @@ so a run that breaks off leaves the state before it in force.
 
 from __future__ import annotations
 
+import hashlib
 import time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kinship.session import complete_tables, path_exists, scratch_path
+from kinship.session import checkpoint_root, complete_tables, path_exists, scratch_path
 
 LINKS, MASTER = "patient_link", "patient_master"
 
 
+def kept_folder(spark: SparkSession, kind: str, name: str, tables_dir: str, state_dir: str | None) -> str:
+    """Where a job keeps what later runs go on from: under ``state_dir``, or else
+    in the shared checkpoint folder, in one place for each input folder."""
+    root = state_dir or f"{checkpoint_root(spark).rstrip('/')}/kinship/{kind}"
+    return f"{root.rstrip('/')}/{name}-{hashlib.sha256(tables_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 class RunState:
     """The runs under ``folder``; without a folder, a single run of its own that
     starts from the input tables."""

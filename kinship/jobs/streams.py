@@ -9,14 +9,12 @@ again takes in only what has landed since.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinship.domains.patient import CARE_EDGES, CLIENT_ROOT, LANDED_TABLES, PATIENT_ROOT, TREATMENT_DATES
 from kinship.jobs.context import open_domain
-from kinship.session import checkpoint_root
+from kinship.jobs.state import kept_folder
 from kinship.streaming.activity_stream import read_activity, start_activity_stream
 from kinship.streaming.current_view import read_current_view, start_current_view
 from kinship.streaming.domain_stream import read_domain_state, start_domain_stream
@@ -46,8 +44,7 @@ def stream_home(spark: SparkSession, name: str, tables_dir: str, state_dir: str
     """Where a stream keeps its output and checkpoint: under ``state_dir``, or
     else in the shared checkpoint folder, in one place for each input folder.  A
     later call goes on where the last one stopped."""
-    root = state_dir or f"{checkpoint_root(spark).rstrip('/')}/kinship/streams"
-    return f"{root}/{name}-3-{hashlib.sha256(tables_dir.rstrip('/').encode()).hexdigest()[:16]}"
+    return kept_folder(spark, "streams", f"{name}-3", tables_dir, state_dir)
 
 
 def current_patient_stream(spark: SparkSession, tables_dir: str, max_files: int | None = None,

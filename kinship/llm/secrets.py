@@ -16,6 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kinship.session import scratch_path
+
 _CHARS = "A-Za-z0-9_+/=-"
 CANDIDATE = f"(?<![{_CHARS}])[{_CHARS}]{{16,}}+"
 _BEFORE, _AFTER = 40, 20
@@ -80,7 +82,8 @@ def _assembled(findings: DataFrame) -> DataFrame:
 def fit_forest(labelled: DataFrame, sample: int = 50_000, trees: int = 40,
                depth: int = 6) -> RandomForestClassificationModel | None:
     """Trains on the columns of ``candidates`` and ``is_secret``, on ``sample``
-    rows chosen by hash if there are more; None if no row is labelled."""
+    rows chosen by hash if there are more; None if no row is labelled.  The
+    forest is kept in the shared checkpoint folder."""
     rows = labelled.where(F.col("is_secret").isNotNull() & F.col("value").isNotNull())
     rows = rows.orderBy(F.xxhash64("value", "before"), "value", "before").limit(sample)
     if rows.isEmpty():
@@ -88,7 +91,10 @@ def fit_forest(labelled: DataFrame, sample: int = 50_000, trees: int = 40,
     forest = RandomForestClassifier(labelCol="label", numTrees=trees, maxDepth=depth, seed=11)
     # The second class exists even if all labelled rows are of the first.
     label = F.col("is_secret").cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
-    return forest.fit(_assembled(rows).select("features", label))
+    # The saved forest is read back without its training summary, which would take the session along into tasks.
+    path = scratch_path(labelled.sparkSession, "forest")
+    forest.fit(_assembled(rows).select("features", label)).write().save(path)
+    return RandomForestClassificationModel.load(path)
 
 
 def judge(findings: DataFrame, forest: RandomForestClassificationModel | None, least: float = 0.5) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -133,6 +134,18 @@ def test_forest_tells_secrets_from_hashes(spark):
     assert len(judged) == 100 and all(r.is_secret == (r.id % 2 == 1) for r in judged)
 
 
+def test_forest_works_after_a_job_that_observes_its_rows(spark):
+    observation = Observation()
+    spark.range(5).observe(observation, F.count(F.lit(1)).alias("n")).write.format("noop").mode("overwrite").save()
+    assert observation.get == {"n": 5}
+    # An invented credential and an invented build number.
+    docs = spark.createDataFrame([(1, "token = 'a1b2c3d4e5f6a7b8c9'", "a"), (2, "build 99887766554433221100aa", "a")],
+                                 "doc_id long, text string, source string")
+    found = secrets.candidates(docs)
+    forest = secrets.fit_forest(found.withColumn("is_secret", F.col("id") == 1))
+    assert secrets.judge(found, forest).count() == 2
+
+
 def test_unlabelled_documents_with_letters_stay(spark):
     rows = [(1, "some text", None), (2, "été", None), (3, "12 ½ !!", None), (4, "", None), (5, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")

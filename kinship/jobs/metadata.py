@@ -52,8 +52,8 @@ def source_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     frames = []
     for sid in d.metadata.source_ids():
         source = d.source(sid)
-        joined = md.join_graph(md.entity_spine(d.master, d.links, d.views, source), d.views, source, d.edges)
-        t = md.source_totals(joined, d.metadata.calcs_for(sid), source)
+        spine = md.entity_spine(d.master, d.links, d.views, source)
+        t = md.source_totals(spine, d.views, source, d.edges, d.metadata.calcs_for(sid))
         frames.append(t.select("source_id", F.col("joined_rows").cast("bigint"),
                                *[F.col(f) if f in t.columns else F.lit(None).cast("date").alias(f) for f in fields]))
     out = frames[0]
@@ -71,8 +71,7 @@ def source_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     frames = []
     for sid in d.metadata.source_ids():
         source = d.source(sid)
-        joined = md.join_graph(md.entity_spine(d.master, d.links, d.views, source), d.views, source, d.edges)
-        counts = md.source_counts(joined, d.edges, source)
+        counts = md.source_counts(md.entity_spine(d.master, d.links, d.views, source), d.views, source, d.edges)
         edge_cols = [c for c in counts.columns if "$" in c]
         frames.append(counts.select(
             F.lit(sid).cast("bigint").alias("source_id"), "patient_id", "uid",

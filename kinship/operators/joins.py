@@ -1,4 +1,4 @@
-"""Left joins whose right side may hold a hot key.
+"""Join keys, and left joins whose right side may hold a hot key.
 
 AQE splits a skewed partition of a sort-merge join only on sides it may
 duplicate: for a LEFT OUTER join that is the left side.  When the right side
@@ -20,6 +20,19 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+
+
+def comparable_keys(left: Column, left_type: T.DataType, right: Column, right_type: T.DataType) -> tuple[Column, Column]:
+    """Join keys as compared: raw when both sides share an integral or string
+    type, otherwise both as text."""
+    same_integral = isinstance(left_type, _INTEGRAL) and isinstance(right_type, _INTEGRAL)
+    same_string = isinstance(left_type, T.StringType) and isinstance(right_type, T.StringType)
+    if same_integral or same_string:
+        return left, right
+    return left.cast("string"), right.cast("string")
 
 
 def skew_safe_left_join(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column) -> DataFrame:

@@ -12,23 +12,25 @@ For each source with calculations:
    each field's aggregation method;
 4. sources are combined by a distinct union (a field a source lacks is NULL).
 
-Plans: every join is an equi-join that AQE turns into a broadcast or a
-sort-merge join.  Edges are left joins whose child side can hold a hot key
-(the walk-in placeholder patient holds a tenth of all appointments), so each
-runs as an inner join that AQE may split plus the unmatched parents
-(``skew_safe_left_join``).  Aggregations
-combine partially on the map side.  Keys are compared without a cast when
+Plans: minimums, maximums and counts are combined from the leaves of the graph
+to its root (``join_tree``), so each view is read once and joins never multiply
+rows.  Other calculations need the joined rows: there each edge runs as an inner
+join that AQE may split plus the unmatched parents (``skew_safe_left_join``), as
+its child side can hold a hot key.  Keys are compared without a cast when
 both sides share an integral or string type, and as text otherwise.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from kinship.config import Edge, MetadataConfig, Source
-from kinship.operators.joins import skew_safe_left_join
+from kinship.operators import join_tree as tree
+from kinship.operators.joins import comparable_keys, skew_safe_left_join
 from kinship.operators.master import MASTER_SCHEMA
 from kinship.sources.catalog import ViewCatalog
 
@@ -37,18 +39,6 @@ UID = "_uid"
 SOURCE = "_source_id"
 ROOT_ALIAS = "root"
 
-_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
-
-
-def _key_pair(left: Column, left_type: T.DataType, right: Column, right_type: T.DataType) -> tuple[Column, Column]:
-    """Join keys as compared: raw when both sides share an integral or string
-    type, otherwise both as text."""
-    same_integral = isinstance(left_type, _INTEGRAL) and isinstance(right_type, _INTEGRAL)
-    same_string = isinstance(left_type, T.StringType) and isinstance(right_type, T.StringType)
-    if same_integral or same_string:
-        return left, right
-    return left.cast("string"), right.cast("string")
-
 
 def entity_spine(master: DataFrame, links: DataFrame, views: ViewCatalog, source: Source) -> DataFrame:
     """Assigned links of ``source`` whose master exists, joined to the source's
@@ -75,7 +65,7 @@ def join_graph(spine: DataFrame, views: ViewCatalog, source: Source, edges: list
         child_name = e.child_name
         child = views.view(e.fk_view)
         ctypes = {f.name: f.dataType for f in child.schema.fields}
-        child_key, parent_key = _key_pair(F.col(f"{child_name}.{e.fk_column}"), ctypes[e.fk_column],
+        child_key, parent_key = comparable_keys(F.col(f"{child_name}.{e.fk_column}"), ctypes[e.fk_column],
                                           F.col(f"{parent}.{e.pk_column}"), types[parent][e.pk_column])
         out = skew_safe_left_join(out, child.alias(child_name), parent_key, child_key)
         names[e.fk_view] = child_name
@@ -93,6 +83,16 @@ def _is_aggregate(joined: DataFrame, calculation: str) -> bool:
     return not joined.where(F.lit(False)).select(F.expr(calculation)).isEmpty()
 
 
+def _is_root_column(calculation: str, root: DataFrame) -> bool:
+    """Whether a calculation is a plain expression over the root view's columns."""
+    if not re.search(rf"(?<![\w.]){ROOT_ALIAS}\s*\.", calculation, re.IGNORECASE):
+        return False
+    try:
+        return not _is_aggregate(root.alias(ROOT_ALIAS), calculation)
+    except AnalysisException:
+        return False
+
+
 def calculate(joined: DataFrame, keys: list[str], calcs: list, count_as: str | None = None) -> DataFrame:
     """Every configured calculation per ``keys``; ``count_as`` names a count of
     the joined rows.
@@ -111,23 +111,49 @@ def calculate(joined: DataFrame, keys: list[str], calcs: list, count_as: str | N
     return joined.groupBy(*keys, *plain).agg(*aggregates).select(*names)
 
 
-def source_metadata(joined: DataFrame, calcs: list, keep_source: bool = False) -> DataFrame:
-    """Evaluate each configured calculation per (master, uid)."""
-    return calculate(joined, [ENTITY, UID] + ([SOURCE] if keep_source else []), calcs)
+def evaluate(spine: DataFrame, views: ViewCatalog, source: Source, edges: list[Edge], keys: list[str], calcs: list,
+             count_as: str | None = None) -> DataFrame:
+    """``calculate`` over the source's join graph.
+
+    Minimums, maximums, counts and plain root columns are combined along the
+    join tree; any other calculation is evaluated over the joined rows."""
+    graph = tree.join_tree(spine, views, source, edges)
+    measures, plain = {}, {}
+    for fld, calc in calcs if graph else []:
+        found = tree.measure(calc.calculation, graph)
+        if found:
+            measures[fld.field_name] = found
+        elif _is_root_column(calc.calculation, views.view(source.root_view_name)):
+            plain[fld.field_name] = F.expr(calc.calculation)
+    if graph is None or len(measures) + len(plain) < len(calcs):
+        return calculate(join_graph(spine, views, source, edges), keys, calcs, count_as)
+    grouped = tree.aggregate(graph, [*map(F.col, keys), *[c.alias(name) for name, c in plain.items()]], measures, count_as)
+    typed = [F.col(f.field_name).cast(_field_type(f.field_name) or grouped.schema[f.field_name].dataType).alias(f.field_name)
+             for f, _ in calcs]
+    return grouped.select(*keys, *([count_as] if count_as else []), *typed)
+
+
+def source_metadata(spine: DataFrame, views: ViewCatalog, source: Source, edges: list[Edge], calcs: list) -> DataFrame:
+    """Each configured calculation per (master, uid)."""
+    return evaluate(spine, views, source, edges, [ENTITY, UID], calcs)
 
 
-def source_counts(joined: DataFrame, edges: list[Edge], source: Source) -> DataFrame:
+def source_counts(spine: DataFrame, views: ViewCatalog, source: Source, edges: list[Edge]) -> DataFrame:
     """Per (master, uid), a non-distinct count of each edge's child key over
     the joined rows, named ``view$column``."""
-    aggs = [F.count(F.col(f"{e.child_name}.{e.fk_column}")).alias(f"{e.fk_view}${e.fk_column}")
-            for e in edges if e.source_id == source.id and e.fk_view != source.root_view_name]
-    aggs.append(F.count(F.lit(1)).alias("joined_rows"))
-    return joined.groupBy(F.col(ENTITY).alias("patient_id"), F.col(UID).alias("uid")).agg(*aggs)
+    graph = tree.join_tree(spine, views, source, edges)
+    joined = [e for e in edges if e.source_id == source.id and e.fk_view != source.root_view_name]
+    keys = [F.col(ENTITY).alias("patient_id"), F.col(UID).alias("uid")]
+    if graph is None:
+        counts = [F.count(F.col(f"{e.child_name}.{e.fk_column}")).alias(f"{e.fk_view}${e.fk_column}") for e in joined]
+        return join_graph(spine, views, source, edges).groupBy(*keys).agg(*counts, F.count(F.lit(1)).alias("joined_rows"))
+    return tree.aggregate(graph, keys, {f"{e.fk_view}${e.fk_column}": tree.Measure(
+        e.child_name, "COUNT", F.col(f"{e.child_name}.{e.fk_column}")) for e in joined}, "joined_rows")
 
 
-def source_totals(joined: DataFrame, calcs: list, source: Source) -> DataFrame:
+def source_totals(spine: DataFrame, views: ViewCatalog, source: Source, edges: list[Edge], calcs: list) -> DataFrame:
     """Preview: the calculations and the joined-row count over a whole source."""
-    totals = calculate(joined, [], calcs, "joined_rows")
+    totals = evaluate(spine, views, source, edges, [], calcs, "joined_rows")
     return totals.select(F.lit(source.id).cast("bigint").alias("source_id"), "*")
 
 
@@ -163,8 +189,7 @@ def per_source_metadata(master: DataFrame, links: DataFrame, views: ViewCatalog,
         calcs = config.calcs_for(sid)
         if source is None or not calcs:
             continue
-        joined = join_graph(entity_spine(master, links, views, source), views, source, edges)
-        out[sid] = source_metadata(joined, calcs)
+        out[sid] = source_metadata(entity_spine(master, links, views, source), views, source, edges, calcs)
     return out
 
 

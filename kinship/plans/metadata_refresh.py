@@ -57,8 +57,7 @@ def per_source_rows(master: DataFrame, links: DataFrame, views: ViewCatalog, sou
         if only is not None:
             lk = links.join(only.where(F.col("source_id") == F.lit(sid)).select("source_id", "uid"),
                             ["source_id", "uid"], "left_semi")
-        joined = md.join_graph(md.entity_spine(master, lk, views, source), views, source, edges)
-        per = md.source_metadata(joined, calcs)
+        per = md.source_metadata(md.entity_spine(master, lk, views, source), views, source, edges, calcs)
         cols = [F.lit(sid).cast("bigint").alias("source_id"), F.col(md.ENTITY).alias("patient_id"),
                 F.col(md.UID).alias("uid")]
         for f in fields:

@@ -13,12 +13,15 @@ map-side), so the join with the link table is one-to-one per key.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinship.config import Source
 from kinship.operators.canonical import drop_unmatchable, root_uid_rows, source_records
 from kinship.operators.ids import assign_ids, max_id
+from kinship.session import cut_lineage
 from kinship.sources.catalog import ViewCatalog
 
 LINK_COLUMNS = ("id", "patient_id", "source_id", "uid", "last_modified_ts", "last_modified_by")
@@ -65,17 +68,26 @@ def register_links(links: DataFrame, summary: DataFrame, author: str = LINK_REFR
                            "last_modified_ts", F.lit(author).alias("last_modified_by"))
 
 
+def _summaries(views: ViewCatalog, sources: list[Source]) -> DataFrame:
+    """``uid_summary`` of all sources, written since links are compared with it twice."""
+    return cut_lineage(reduce(DataFrame.unionByName, [uid_summary(views, s) for s in sources]), "uid-summary")
+
+
 def refresh_links(links: DataFrame, views: ViewCatalog, sources: list[Source],
                   author: str = LINK_REFRESH_AUTHOR) -> DataFrame:
     """Daily link upkeep over all sources: touch known links, register unseen ones."""
-    summary = None
-    for s in sources:
-        one = uid_summary(views, s)
-        summary = one if summary is None else summary.unionByName(one)
-    links = links.select(*LINK_COLUMNS)
-    touched = touch_links(links, summary, author)
-    added = register_links(links, summary, author)
-    return touched.unionByName(added)
+    summary, links = _summaries(views, sources), links.select(*LINK_COLUMNS)
+    return touch_links(links, summary, author).unionByName(register_links(links, summary, author))
+
+
+def link_changes(links: DataFrame, views: ViewCatalog, sources: list[Source],
+                 author: str = LINK_REFRESH_AUTHOR) -> DataFrame:
+    """Only the links that daily upkeep touches or registers."""
+    summary, links = _summaries(views, sources), links.select(*LINK_COLUMNS)
+    newer = summary.select("source_id", "uid", F.col("ts").alias("_src_ts"))
+    touched = links.join(newer, ["source_id", "uid"]).where(F.col("_src_ts") > F.col("last_modified_ts")).select(
+        "id", "patient_id", "source_id", "uid", F.col("_src_ts").alias("last_modified_ts"), F.lit(author).alias("last_modified_by"))
+    return touched.unionByName(register_links(links, summary, author))
 
 
 def source_watermark(master: DataFrame, links: DataFrame, source_ids: DataFrame) -> DataFrame:
@@ -115,13 +127,6 @@ def stage_changes(links: DataFrame, records: DataFrame, watermark: Column | None
     return staged.select("link_id", "source_id", *[c for c in records.columns if c != "source_id"])
 
 
-def touched_links(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Ids of links whose timestamp link upkeep changed (new links included)."""
-    b = before.select("id", F.col("last_modified_ts").alias("_before_ts"))
-    return (after.join(b, "id", "left")
-            .where(~F.col("last_modified_ts").eqNullSafe(F.col("_before_ts"))).select("id"))
-
-
 def stage_source(links: DataFrame, master: DataFrame, views: ViewCatalog, source: Source,
                  touched: DataFrame | None = None) -> DataFrame:
     """Stage one source against the master's current watermark for it (and,

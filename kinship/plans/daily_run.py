@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from kinship.config import Edge, MetadataConfig, Source
 from kinship.operators import metadata as md
-from kinship.operators.links import LINK_COLUMNS, refresh_links, touched_links
+from kinship.operators.layers import LayeredTable
+from kinship.operators.links import LINK_COLUMNS, link_changes
 from kinship.operators.master import empty_master
 from kinship.operators.matching import MatchRule
 from kinship.plans.metadata_refresh import metadata_refresh, per_source_rows, stored_rollups
@@ -52,12 +53,13 @@ def run_domain(views: ViewCatalog, sources: list[Source], master: DataFrame, lin
     that landed since (``deltas``, by table name), only pairs whose inputs
     changed are recomputed; the result equals a full rebuild.
 
-    Links and master are saved as ``<entity>_link`` and ``<entity>_master``."""
+    Links and master are saved as ``<entity>_link`` and ``<entity>_master``; until
+    then only their changed rows are written."""
     master_before = master
     links_before = links.select(*LINK_COLUMNS)
-    links = materialize(refresh_links(links_before, views, sources), f"{out_dir}/links_refreshed")
-    touched = touched_links(links_before, links) if stage_touched else None
-    master, links = resolve_domain(views, sources, master_before, links, rules, touched)
+    refreshed = LayeredTable(links_before).with_changes(link_changes(links_before, views, sources), "refreshed-links")
+    touched = refreshed.layers[-1].select("id") if stage_touched else None
+    master, links = resolve_domain(views, sources, master_before, refreshed, rules, touched)
     combined = None
     if edges is not None and metadata is not None and metadata.calcs:
         if previous_metadata is not None and deltas is not None:

@@ -11,8 +11,8 @@ Scale design: a pass can only touch masters that share a rule key with some
 pooled record (a master's keys change only after it matched, and new masters
 come from the pool).  So the waterfall runs on that *working set* -- found
 with one semi-join per rule against the full master -- plus the masters it
-creates.  The full master is rewritten once per source, by replacing changed
-rows, instead of once per pass.
+creates.  Each source leaves small tables of changed masters and links over the
+tables it began with; whoever runs the resolution writes them in full, once.
 
 Each pass writes one state table (open records and working-set masters)
 partitioned by row kind, which cuts lineage; records it matched are written
@@ -22,7 +22,7 @@ create step would admit, so passes and creates that cannot do anything are
 skipped; a small semi-join confirms that a pass can match before it runs.  A
 create step that creates nothing is still followed by its passes: masters that
 earlier passes updated may match by then.
-The pass folders are removed once the source's master and links are written.
+The pass folders are removed once the source's changes are written.
 """
 
 from __future__ import annotations
@@ -34,10 +34,11 @@ from pyspark.sql import functions as F
 
 from kinship.config import Source
 from kinship.operators.ids import number_by_int_key
+from kinship.operators.layers import LayeredTable
 from kinship.operators.links import LINK_COLUMNS, stage_source
 from kinship.operators.master import MASTER_DEFAULTS
 from kinship.operators.matching import MatchRule, create_masters, survive_by_key
-from kinship.session import cut_lineage, remove_own_scratch, scratch_path
+from kinship.session import remove_own_scratch, scratch_path
 from kinship.sources.catalog import ViewCatalog
 
 def identity_fields(rules: tuple[MatchRule, ...]) -> list[str]:
@@ -198,61 +199,59 @@ def resolve_pool(pool: DataFrame, master: DataFrame, rules: tuple[MatchRule, ...
     return SourceResolution(changed, assignments, written)
 
 
-def merge_master(master: DataFrame, changed: DataFrame) -> DataFrame:
-    """Replace changed masters and append created ones; other rows and columns
-    are kept as they are.  Columns that resolution does not set take their
-    default in a created master."""
+def changed_masters(master: DataFrame, changed: DataFrame) -> DataFrame:
+    """Whole rows of the masters that resolution changed or created; columns that
+    it does not set keep their value, or take their default in a created master."""
     fields = [c for c in changed.columns if c != "_new"]
-    updated_existing = (master.join(changed.where(~F.col("_new")).select(*[F.col(c).alias(f"_c_{c}") for c in fields]),
-                                    F.col("id") == F.col("_c_id"), "inner"))
-    updated_existing = updated_existing.select(
+    new_values = changed.where(~F.col("_new")).select(*[F.col(c).alias(f"_c_{c}") for c in fields])
+    updated = master.join(new_values, F.col("id") == F.col("_c_id")).select(
         *[(F.col(f"_c_{c}") if c in fields else F.col(c)).alias(c) for c in master.columns])
-    untouched = master.join(changed.select("id"), "id", "left_anti").select(*master.columns)
     created = changed.where(F.col("_new")).select(
         *[(F.col(f.name) if f.name in fields else F.lit(MASTER_DEFAULTS.get(f.name)).cast(f.dataType)).alias(f.name)
           for f in master.schema.fields])
-    return untouched.unionByName(updated_existing).unionByName(created)
+    return updated.unionByName(created)
 
 
-def apply_assignments(links: DataFrame, assignments: DataFrame, author: str) -> DataFrame:
-    """Point each assigned link at its master, with the record's time and author."""
-    a = assignments.select(F.col("link_id").alias("id"), F.col("patient_id").alias("_a_pid"),
-                           F.col("last_modified_ts").alias("_a_ts"), F.lit(True).alias("_a_hit"))
-    j = links.join(a, "id", "left")
-    hit = F.coalesce(F.col("_a_hit"), F.lit(False))
-    return j.select(
-        "id",
-        F.when(hit, F.col("_a_pid")).otherwise(F.col("patient_id")).alias("patient_id"),
-        "source_id", "uid",
-        F.when(hit, F.col("_a_ts")).otherwise(F.col("last_modified_ts")).alias("last_modified_ts"),
-        F.when(hit, F.lit(author)).otherwise(F.col("last_modified_by")).alias("last_modified_by"),
-    )
+def assigned_links(links: DataFrame, assignments: DataFrame, author: str) -> DataFrame:
+    """Each assigned link pointing at its master, with the record's time and author."""
+    found = assignments.select(F.col("link_id").alias("id"), "patient_id", "last_modified_ts")
+    return links.select("id", "source_id", "uid").join(found, "id").select(
+        "id", "patient_id", "source_id", "uid", "last_modified_ts", F.lit(author).alias("last_modified_by"))
+
+
+def resolve_layers(pool: DataFrame, master: LayeredTable, links: LayeredTable, rules: tuple[MatchRule, ...],
+                   author: str) -> tuple[LayeredTable, LayeredTable]:
+    """Resolve one source's staged pool; only changed masters and links are written."""
+    before = master.table()
+    next_id = int(before.select(F.coalesce(F.max("id"), F.lit(0))).first()[0])
+    res = resolve_pool(pool, before, rules, author, next_id)
+    master = master.with_changes(changed_masters(before, res.changed_masters), "changed-masters")
+    links = links.with_changes(assigned_links(links.table(), res.assignments, author), "assigned-links")
+    # What the passes left is in the written changes now.
+    remove_own_scratch(pool.sparkSession, res.scratch)
+    return master, links
 
 
 def resolve_source(pool: DataFrame, master: DataFrame, links: DataFrame, rules: tuple[MatchRule, ...],
                    author: str) -> tuple[DataFrame, DataFrame]:
     """Resolve one source's staged pool; returns (master, links)."""
-    next_id = int(master.select(F.coalesce(F.max("id"), F.lit(0))).first()[0])
-    res = resolve_pool(pool, master, rules, author, next_id)
-    new_master = cut_lineage(merge_master(master, res.changed_masters))
-    new_links = cut_lineage(apply_assignments(links.select(*LINK_COLUMNS), res.assignments, author))
-    # The pass states are folded into the written master and links; drop them.
-    remove_own_scratch(pool.sparkSession, res.scratch)
-    return new_master, new_links
+    resolved = resolve_layers(pool, LayeredTable(master), LayeredTable(links.select(*LINK_COLUMNS)), rules, author)
+    return resolved[0].table(), resolved[1].table()
 
 
-def resolve_domain(views: ViewCatalog, sources: list[Source], master: DataFrame, links: DataFrame,
+def resolve_domain(views: ViewCatalog, sources: list[Source], master: DataFrame, links: DataFrame | LayeredTable,
                    rules: tuple[MatchRule, ...], touched: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """For each enabled source in priority order: stage its changed or
     unassigned links against its watermark, drop unmatchable records and run
     the waterfall.  Priority decides who creates a master; recency decides
-    whose values survive.
+    whose values survive.  The returned tables are not written yet.
 
     The watermark is the newest time of the masters a source links to, which
     another source can raise, so a changed record can be skipped.  Passing
-    ``touched`` link ids (from ``touched_links``) stages those links too."""
-    links = links.select(*LINK_COLUMNS)
+    ``touched`` link ids stages those links too."""
+    layered = links if isinstance(links, LayeredTable) else LayeredTable(links.select(*LINK_COLUMNS))
+    masters = LayeredTable(master)
     for source in sorted([s for s in sources if s.enabled], key=lambda s: (s.priority, s.id)):
-        pool = stage_source(links, master, views, source, touched)
-        master, links = resolve_source(pool, master, links, rules, source.author)
-    return master, links
+        pool = stage_source(layered.table(), masters.table(), views, source, touched)
+        masters, layered = resolve_layers(pool, masters, layered, rules, source.author)
+    return masters.table(), layered.table()

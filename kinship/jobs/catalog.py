@@ -27,6 +27,7 @@ JOBS = {
     "master_migrate": resolution.master_migrate,
     "metadata_build": metadata.metadata_build,
     "metadata_write_back": metadata.metadata_write_back,
+    "metadata_refresh": metadata.metadata_refresh,
     "metadata_per_source": metadata.metadata_per_source,
     "source_totals": metadata.source_totals,
     "source_counts": metadata.source_counts,

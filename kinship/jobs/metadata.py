@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinship.jobs.context import Domain, open_domain
+from kinship.jobs.state import kept_folder
 from kinship.operators import metadata as md
 from kinship.plans.metadata_refresh import per_source_rows
+from kinship.plans.stored_metadata import refresh_stored_metadata
 from kinship.session import materialize, scratch_path
+from kinship.sources.buckets import BucketedTable
+
+PUBLISHED = "patient_metadata"
 
 
 def build_metadata_tables(d: Domain, master: DataFrame, links: DataFrame, out_dir: str
@@ -20,12 +25,38 @@ def build_metadata_tables(d: Domain, master: DataFrame, links: DataFrame, out_di
     return md.metadata_union(list(stored.values()), d.metadata.field_names()), stored
 
 
-def metadata_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+def metadata_build(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Per-master treatment metadata from each source's join graph, rolled up
-    per source and combined by a distinct union."""
+    per source and combined by a distinct union.
+
+    The combined table is published: ``published_metadata`` reads the newest one,
+    and SQL in this session knows it as ``patient_metadata``."""
     d = open_domain(spark, tables_dir)
     combined, _ = build_metadata_tables(d, d.master, d.links, scratch_path(spark, "metadata"))
-    return combined
+    published = BucketedTable(spark, _published(spark, tables_dir, state_dir), "patient_id").replace(combined)
+    published.createOrReplaceTempView(PUBLISHED)
+    return published
+
+
+def _published(spark: SparkSession, tables_dir: str, state_dir: str | None) -> str:
+    return kept_folder(spark, "metadata", PUBLISHED, tables_dir, state_dir)
+
+
+def published_metadata(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The combined metadata that the newest ``metadata_build`` published."""
+    return BucketedTable(spark, _published(spark, tables_dir, state_dir), "patient_id").read()
+
+
+def metadata_refresh(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The stored per-source metadata, brought up to date: only masters with
+    changed inputs are calculated again, and only their part is written."""
+    d = open_domain(spark, tables_dir)
+    return refresh_domain_metadata(d, kept_folder(spark, "metadata", "refreshed", tables_dir, state_dir))
+
+
+def refresh_domain_metadata(d: Domain, folder: str) -> DataFrame:
+    """``metadata_refresh`` of an opened domain with its state in ``folder``."""
+    return refresh_stored_metadata(folder, d.master, d.links, d.views, d.sources, d.edges, d.metadata)
 
 
 def metadata_write_back(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -119,14 +119,12 @@ def changed_links(links: DataFrame, previous_links: DataFrame, master: DataFrame
     return out.where(F.col("uid").isNotNull()).distinct()
 
 
-def metadata_refresh(previous: DataFrame, master: DataFrame, links: DataFrame, views: ViewCatalog,
-                     sources: list[Source], edges: list[Edge], config: MetadataConfig,
-                     deltas: dict[str, DataFrame], previous_links: DataFrame | None = None,
-                     previous_master: DataFrame | None = None) -> DataFrame:
-    """Replace the rows of dirty (source, uid) pairs in ``previous`` with a
-    recomputation over the current inputs.  Without ``previous_links``, links
-    and master are taken to be the same as before."""
-    changes = []
+def dirty_pairs(master: DataFrame, links: DataFrame, views: ViewCatalog, sources: list[Source], edges: list[Edge],
+                config: MetadataConfig, deltas: dict[str, DataFrame], previous_links: DataFrame | None = None,
+                previous_master: DataFrame | None = None) -> DataFrame:
+    """The distinct (source_id, uid) whose metadata may have changed.  Without
+    ``previous_links``, links and master are taken to be the same as before."""
+    changes = [links.where(F.lit(False)).select("source_id", "uid")]
     if previous_links is not None:
         changes.append(changed_links(links, previous_links, master, previous_master))
     by_id = {s.id: s for s in sources}
@@ -135,9 +133,16 @@ def metadata_refresh(previous: DataFrame, master: DataFrame, links: DataFrame, v
             d = dirty_root_uids(views, by_id[sid], edges, deltas)
             if d is not None:
                 changes.append(d)
-    if not changes:
-        return previous
-    dirty = reduce(DataFrame.unionByName, changes).distinct()
+    return reduce(DataFrame.unionByName, changes).distinct()
+
+
+def metadata_refresh(previous: DataFrame, master: DataFrame, links: DataFrame, views: ViewCatalog,
+                     sources: list[Source], edges: list[Edge], config: MetadataConfig,
+                     deltas: dict[str, DataFrame], previous_links: DataFrame | None = None,
+                     previous_master: DataFrame | None = None) -> DataFrame:
+    """Replace the rows of dirty (source, uid) pairs in ``previous`` with a
+    recomputation over the current inputs."""
+    dirty = dirty_pairs(master, links, views, sources, edges, config, deltas, previous_links, previous_master)
     cols = previous.columns
     kept = previous.join(dirty, ["source_id", "uid"], "left_anti").select(*cols)
     fresh = per_source_rows(master, links, views, sources, edges, config, only=dirty)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from kinship.jobs import crosswalk, estimates, identity, linkage, masking, metadata, quality, resolution, snapshots, stewardship, streams
+from kinship.jobs import care, crosswalk, estimates, identity, linkage, masking, metadata, quality, resolution, snapshots, stewardship, streams
 
 JOBS = {
     "current_patient": snapshots.current_patient,
@@ -57,6 +57,10 @@ JOBS = {
     "approx_appointment_delay_quantiles": estimates.approx_appointment_delay_quantiles,
     "duplicate_master_clusters": estimates.duplicate_master_clusters,
     "probabilistic_client_linkage": linkage.probabilistic_client_linkage,
+    "appointment_identity_as_of": care.appointment_identity_as_of,
+    "episode_domain_resolution": care.episode_domain_resolution,
+    "link_withdrawal": stewardship.link_withdrawal,
+    "parallel_run_comparison": resolution.parallel_run_comparison,
     "golden_record_history": crosswalk.golden_record_history,
     "identifier_veto_matches": crosswalk.identifier_veto_matches,
     "crosswalk_summary": crosswalk.crosswalk_summary,

@@ -11,6 +11,7 @@ from kinship.domains.definition import DomainDefinition
 from kinship.domains.patient import PATIENT_RULES
 from kinship.jobs.context import open_domain
 from kinship.jobs.state import LINKS, MASTER, RunState
+from kinship.operators.comparison import compare_groupings
 from kinship.operators.links import stage_source
 from kinship.operators.master import conform_master, empty_master, master_migrate as migrate
 from kinship.plans import daily_run
@@ -122,3 +123,12 @@ def domain_run_replay(spark: SparkSession, tables_dir: str, state_dir: str | Non
         known = (n_links, n_masters)
     return spark.createDataFrame(rows, "run_year int, new_links long, links long, new_masters long, masters long, "
                                        "assigned_links long")
+
+
+def parallel_run_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What becomes of each saved golden record when all are rebuilt from the
+    extracts, as before switching over from an older system."""
+    d = open_domain(spark, tables_dir)
+    d.require_valid_registry()
+    rebuilt = daily_run.first_load(d.views, d.sources, PATIENT_RULES, scratch_path(spark, "rebuilt"))
+    return compare_groupings(d.links, rebuilt.links)

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinship.config import MetadataCalc, MetadataConfig, MetadataField
-from kinship.domains.patient import PATIENT_ROOT
+from kinship.domains.patient import IDENTITY_COLUMNS, PATIENT_ROOT
 from kinship.jobs.context import open_domain
 from kinship.jobs.state import LINKS, MASTER, RunState
-from kinship.operators import care, merge, metadata, retention
+from kinship.operators import care, merge, metadata, retention, withdrawal
 from kinship.operators.snapshot import latest_snapshot
 from kinship.session import cut_lineage, materialize, scratch_path
 
@@ -84,3 +84,23 @@ def death_date_write_back(spark: SparkSession, tables_dir: str, state_dir: str |
     updated = materialize(updated, f"{state.run}/{MASTER}")
     state.complete()
     return updated
+
+
+def link_withdrawal(spark: SparkSession, tables_dir: str, withdrawn: DataFrame | None = None,
+                    state_dir: str | None = None) -> DataFrame:
+    """Take links back (ids in ``withdrawn``; by default all of the private
+    clients) and restore the golden records behind them from the patient records
+    that remain.  Links, master and the link behind each restored value are saved."""
+    state = RunState(spark, state_dir)
+    d = open_domain(spark, tables_dir, **state.latest())
+    fields = IDENTITY_COLUMNS["patient"]
+    versions = d.tables["patient"].select(F.col("id").cast("string").alias("uid"), F.col("last_modified").alias("last_modified_ts"),
+                                          *[F.col(c).alias(f) for f, c in fields.items()])
+    taken = d.links.where(F.col("source_id") == CLIENTS) if withdrawn is None else withdrawn
+    result = withdrawal.withdraw_links(d.master, d.links, taken, versions, PATIENTS)
+    materialize(result.links, f"{state.run}/{LINKS}")
+    materialize(result.origins, f"{state.run}/restored_from")
+    master = cut_lineage(result.master, "master-with-counts")
+    materialize(master.select(*d.master.columns), f"{state.run}/{MASTER}")
+    state.complete()
+    return master.select("id", *fields, "last_modified_ts", "restored", "links")

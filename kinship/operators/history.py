@@ -26,3 +26,21 @@ def identity_versions(saved: DataFrame) -> DataFrame:
     return versions.select("patient_id", F.row_number().over(runs).alias("version"), "run_ts",
                            F.lead("run_ts").over(runs).alias("next_run_ts"), "changed_fields", *IDENTITY_FIELDS,
                            "last_modified_ts", "last_modified_by")
+
+
+def identity_as_of(wanted: DataFrame, saved: DataFrame) -> DataFrame:
+    """``wanted`` (patient_id, day) with ``run_ts`` and the identity fields that the
+    latest run on or before the day saved; null where none did.
+
+    Days are reduced to distinct ones first, so a golden record has at most one row
+    per calendar day here, however much happened to it."""
+    once = (saved.where(F.col("run_ts").isNotNull() & F.col("patient_id").isNotNull())
+            .groupBy("patient_id", "run_ts").agg(F.max(F.struct("id", *IDENTITY_FIELDS)).alias("row"))
+            .select("patient_id", F.to_date("run_ts").alias("day"), F.struct("run_ts", *[f"row.{f}" for f in IDENTITY_FIELDS]).alias("known")))
+    days = wanted.select("patient_id", "day").distinct().withColumn("known", F.lit(None).cast(once.schema["known"].dataType))
+    # On one day, runs come before the question, the latest of them last.
+    order = [F.col("day"), F.col("known").isNull(), F.col("known.run_ts")]
+    so_far = Window.partitionBy("patient_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = (once.unionByName(days).withColumn("found", F.last("known", ignorenulls=True).over(so_far))
+             .where(F.col("known").isNull()).select("patient_id", "day", "found"))
+    return wanted.join(found, ["patient_id", "day"], "left").select(*wanted.columns, "found.run_ts", *[f"found.{f}" for f in IDENTITY_FIELDS])

@@ -1,5 +1,6 @@
 """Page text, vectors, languages, secrets and the pipeline.  All inputs are made up."""
 
+import time
 from collections import Counter
 
 import numpy as np
@@ -40,8 +41,32 @@ def test_wrappers_of_a_whole_page_are_not_left_out():
 def test_headlines_stay_in_articles_of_any_length():
     for words in (10, 10_000):
         page = f"<article><h1>Headline</h1><div class='body'><p>{'word ' * words}</p></div></article>"
-        for host_path in (None, "page/article", "page/article/div.body"):
-            assert html_text.main_text(page, host_path) == "Headline\n\n" + ("word " * words).strip()
+        for articles in (None, {"page/article": 5}, {"page/article/div.body": 5}):
+            assert html_text.main_text(page, articles) == "Headline\n\n" + ("word " * words).strip()
+
+
+def test_pages_of_a_host_agree_on_their_article(spark):
+    prose = lambda n: "It is told here at length. " * n
+    beside = "<div class='teasers'><p>{}</p></div><div id='discussion'><p>{}</p></div>"
+    post = "<h1>Title {}</h1><div class='post'><p>{}</p></div>" + beside
+    story = "<div class='post'><p>See also</p></div><div class='story'><p>{}</p></div>" + beside
+    rows = [(i, "http://a.example/", f"<body>{post.format(i, prose(9).strip(), prose(2), prose(3))}</body>") for i in range(6)]
+    # On this page the discussion is longest, and the other pages tell that it is none of the article.
+    rows.append((6, "http://a.example/", f"<body>{post.format(6, prose(2).strip(), prose(1), prose(20))}</body>"))
+    rows += [(i, "http://a.example/", f"<body>{story.format(prose(9).strip(), prose(2), prose(3))}</body>") for i in (7, 8)]
+    found = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    expected = {i: f"Title {i}\n\n{prose(9).strip()}" for i in range(6)} | {6: f"Title 6\n\n{prose(2).strip()}"}
+    assert {r.id: r.text for r in found} == expected | {7: prose(9).strip(), 8: prose(9).strip()}
+    assert html_text.main_text(rows[6][2], None) != expected[6]
+    assert html_text.extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_broken_pages_take_no_longer_than_others():
+    started = time.perf_counter()
+    assert html_text.main_text("<div class='a1 b'>" * 50_000 + "<p>Deep", None) == "Deep"
+    assert html_text.main_text("<p>Text</p>" + "<a " * 300_000, None).startswith("Text")
+    assert html_text.main_text("<section><p>Some text</p></em></b></nav>" * 20_000, None).count("Some text") == 20_000
+    assert time.perf_counter() - started < 20
 
 
 def test_vector_groups_equal_brute_force(spark):

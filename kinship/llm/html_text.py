@@ -52,8 +52,6 @@ _ROOTS = frozenset("html body main article".split())
 
 #: What lies deeper than a path so long counts as being directly there.
 _PATH_CHARS = 300
-#: Where so much of a container's text stands directly in it, it is the article's own.
-_DIRECT_PART = 0.1
 #: The least part of its host's votes that a template's path has.
 _TEMPLATE_PART = 0.01
 
@@ -63,7 +61,7 @@ class Block(NamedTuple):
     text: str
     linked: int      # how much of the text is links
     outside: bool    # whether it is outside any article by the names around it
-    heading: bool
+    element: str     # the name of the element it stands in
 
 
 @dataclass(slots=True)
@@ -178,7 +176,7 @@ def blocks(html: str) -> list[Block]:
     parts.append(html[at:])
     end_block()
     _judge(elements, found)
-    return [Block(e.path, text, linked, _is_outside(e), e.name in _HEADINGS)
+    return [Block(e.path, text, linked, _is_outside(e), e.name)
             for text, linked, e in found]
 
 
@@ -208,14 +206,12 @@ def best_path(page: list[Block]) -> str:
     half of the text; an article element, and a container with paragraphs of its
     own, is not taken apart."""
     inside = running_text(page)
-    own: Counter[str] = Counter()
-    for block in page:
-        own[block.path] += 0 if block.outside or block.heading else len(block.text) - min(block.linked, len(block.text))
+    whole = {b.path for b in page if b.element == "p" and not b.outside and b.linked < len(b.text)}
     within: dict[str, list[str]] = defaultdict(list)
     for path in inside:
         within[path.rpartition("/")[0]].append(path)
     path = max(within[""], key=lambda p: (inside[p], p), default="")
-    while within[path] and path.rpartition("/")[2].partition(".")[0] != "article" and own[path] <= _DIRECT_PART * inside[path]:
+    while within[path] and path.rpartition("/")[2].partition(".")[0] != "article" and path not in whole:
         most = max(within[path], key=lambda p: (inside[p], p))
         if 2 * inside[most] <= inside[path]:
             break
@@ -235,7 +231,7 @@ def main_text(html: str | None, articles: dict[str, int] | None) -> str:
     for b in page:
         within = (b.path + "/").startswith(path + "/")
         started |= within and not b.outside
-        if not b.outside and (within or b.heading and not started and b.path in around):
+        if not b.outside and (within or b.element in _HEADINGS and not started and b.path in around):
             out.append(b.text)
     return "\n\n".join(out)
 

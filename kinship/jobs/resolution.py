@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinship.config import Source
 from kinship.domains.definition import DomainDefinition
-from kinship.domains.patient import PATIENT_RULES
+from kinship.domains.patient import PATIENT_RULES, PATIENT_VIEWS
 from kinship.jobs.context import open_domain
 from kinship.jobs.state import LINKS, MASTER, RunState
 from kinship.operators.comparison import compare_groupings
 from kinship.operators.links import stage_source
 from kinship.operators.master import conform_master, empty_master, master_migrate as migrate
 from kinship.plans import daily_run
+from kinship.plans.delivery_run import DeliveryState, run_deliveries
 from kinship.plans.resolve import resolve_domain as resolve_all, resolve_source as resolve_one
 from kinship.session import materialize, scratch_path
-from kinship.sources.catalog import TableSet, ViewCatalog
+from kinship.sources.catalog import TableSet, ViewCatalog, ViewDef
+from kinship.sources.deliveries import Deliveries
 
 
 def first_load_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,6 +96,26 @@ def configured_domain_run(spark: SparkSession, tables: TableSet, domain: DomainD
     return result
 
 
+def delivered_domain_run(deliveries: Deliveries, sources: Sequence[Source], state_dir: str | None = None,
+                         views: Mapping[str, ViewDef] = PATIENT_VIEWS) -> DeliveryState:
+    """One run over what landed since the run before: link upkeep and resolution
+    that read no older delivery (see ``plans.delivery_run``).  The first run in
+    ``state_dir`` starts without links or golden records and takes in all
+    deliveries there are."""
+    spark = deliveries.spark
+    kept = {LINKS: "links", MASTER: "master", "delivery_log": "log", "record_versions": "versions", "waiting_records": "waiting"}
+    state = RunState(spark, state_dir, tuple(kept))
+    saved = {LINKS: daily_run.empty_links(spark), MASTER: empty_master(spark)} | state.latest()
+    before = DeliveryState(**{kept[table]: df for table, df in saved.items()})
+    after = run_deliveries(deliveries, views, sources, PATIENT_RULES, before)
+    if after is before:
+        return before
+    tables = {table: getattr(after, field) for table, field in kept.items()}
+    written = {kept[t]: materialize(df, f"{state.run}/{t}") for t, df in tables.items() if df is not None}
+    state.complete()
+    return DeliveryState(**written)
+
+
 def _delivery_year(column: str) -> Column:
     return F.coalesce(F.year(column), F.lit(1900))
 

@@ -104,6 +104,14 @@ def source_watermark(master: DataFrame, links: DataFrame, source_ids: DataFrame)
                     .alias("watermark")))
 
 
+def stage_records(links: DataFrame, records: DataFrame, source: Source) -> DataFrame:
+    """Every link of one source whose record is among ``records`` and passes the
+    unmatchable rule, with the record's canonical fields."""
+    staged = (links.where(F.col("source_id") == F.lit(source.id)).select(F.col("id").alias("link_id"), "source_id", "uid")
+              .join(records.drop("source_id"), "uid"))
+    return drop_unmatchable(staged, source).select("link_id", "source_id", *[c for c in records.columns if c != "source_id"])
+
+
 def stage_changes(links: DataFrame, records: DataFrame, watermark: Column | None, source: Source,
                   touched: DataFrame | None = None) -> DataFrame:
     """Links of one source that need resolving, with their record's canonical fields.
@@ -121,10 +129,7 @@ def stage_changes(links: DataFrame, records: DataFrame, watermark: Column | None
     if touched is not None:
         src_links = src_links.join(touched.select("id").distinct().withColumn("_touched", F.lit(True)), "id", "left")
         due = due | F.coalesce(F.col("_touched"), F.lit(False))
-    staged = (src_links.where(due).select(F.col("id").alias("link_id"), "source_id", "uid")
-              .join(records.drop("source_id"), "uid"))
-    staged = drop_unmatchable(staged, source)
-    return staged.select("link_id", "source_id", *[c for c in records.columns if c != "source_id"])
+    return stage_records(src_links.where(due), records, source)
 
 
 def stage_source(links: DataFrame, master: DataFrame, views: ViewCatalog, source: Source,

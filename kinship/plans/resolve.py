@@ -27,6 +27,7 @@ The pass folders are removed once the source's changes are written.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -239,6 +240,11 @@ def resolve_source(pool: DataFrame, master: DataFrame, links: DataFrame, rules:
     return resolved[0].table(), resolved[1].table()
 
 
+def by_priority(sources: Iterable[Source]) -> list[Source]:
+    """The enabled sources in the order in which they are resolved."""
+    return sorted([s for s in sources if s.enabled], key=lambda s: (s.priority, s.id))
+
+
 def resolve_domain(views: ViewCatalog, sources: list[Source], master: DataFrame, links: DataFrame | LayeredTable,
                    rules: tuple[MatchRule, ...], touched: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """For each enabled source in priority order: stage its changed or
@@ -251,7 +257,7 @@ def resolve_domain(views: ViewCatalog, sources: list[Source], master: DataFrame,
     ``touched`` link ids stages those links too."""
     layered = links if isinstance(links, LayeredTable) else LayeredTable(links.select(*LINK_COLUMNS))
     masters = LayeredTable(master)
-    for source in sorted([s for s in sources if s.enabled], key=lambda s: (s.priority, s.id)):
+    for source in by_priority(sources):
         pool = stage_source(layered.table(), masters.table(), views, source, touched)
         masters, layered = resolve_layers(pool, masters, layered, rules, source.author)
     return masters.table(), layered.table()

@@ -9,12 +9,17 @@ machine costs one stage at most.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinship.llm import language_id, line_dedup, mixing, packing, queries, simhash
 from kinship.session import cut_lineage
 
+#: A document has a language if most of its words belong to it.
+MOST_WORDS = 0.5
+
 
 def with_text(row: str, columns: list[str], text: str) -> list:
     """The columns of the struct ``row`` with ``text`` and its length put in."""
@@ -22,15 +27,20 @@ def with_text(row: str, columns: list[str], text: str) -> list:
     return [(new[c] if c in new else F.col(row)[c]).alias(c) for c in columns]
 
 
-def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents in which no language can be told: null texts and texts
-    without letters.  Without any labelled text there is no language to tell,
-    and all texts with letters stay."""
+def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str, languages: Collection[str] | None = None,
+                   least: float = MOST_WORDS) -> DataFrame:
+    """Keeps documents in one of ``languages`` (None: any that the labelled texts
+    teach) whose words belong to it with a mean probability of ``least`` or more.
+
+    So null texts, texts without letters and jumbles of languages go.  Without
+    any labelled text there is no language to tell, and all texts with letters
+    stay, unless certain languages are asked for."""
     model = language_id.fit_languages(docs)
-    if not model.languages:
+    if not model.languages and languages is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language_id.identify(docs, model)
-    rejected = found.where(F.col("lang_pred") == language_id.UNDETERMINED).select("id").distinct()
+    wanted = F.col("lang_pred").isin(list(model.languages if languages is None else languages)) & (F.col("score") >= least)
+    rejected = found.where(~wanted).select("id").distinct()
     return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["id"]), "left_anti")
 
 

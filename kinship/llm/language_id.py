@@ -191,8 +191,10 @@ def fit(samples: Sequence[tuple[str, str]], steps: int = 60, penalty: float = 1e
     return model
 
 
-def fragments(docs: DataFrame, text: str, language: str, per_language: int, words: int = 60) -> list[tuple[str, str]]:
-    """A fragment of ``words`` words from each of the first ``per_language``
+def fragments(docs: DataFrame, text: str, language: str, per_language: int, words: int = 60,
+              most_chars: int = 2000) -> list[tuple[str, str]]:
+    """A fragment of ``words`` words, or of ``most_chars`` characters where words are
+    longer than that or not parted by spaces, from each of the first ``per_language``
     different texts of every language in the order of their hashes, or from
     all if there are fewer.  Copies of a text count once."""
     labelled = docs.where(F.col(language).isNotNull() & F.col(text).isNotNull()).select(
@@ -206,7 +208,8 @@ def fragments(docs: DataFrame, text: str, language: str, per_language: int, word
     chosen = labelled.where(F.col("at") <= last[F.col("lang")]).distinct()
     parts = F.split("text", " ")
     start = F.pmod(F.hash("text"), F.greatest(F.size(parts) - words + 1, F.lit(1))) + 1
-    rows = chosen.select("lang", "at", F.array_join(F.slice(parts, start, F.lit(words)), " ").alias("text")).collect()
+    fragment = F.left(F.array_join(F.slice(parts, start, F.lit(words)), " "), F.lit(most_chars))
+    rows = chosen.select("lang", "at", fragment.alias("text")).collect()
     by_language: dict[str, list[tuple[int, str]]] = defaultdict(list)
     for r in rows:
         by_language[r["lang"]].append((r["at"], r["text"]))

@@ -162,6 +162,15 @@ def verdict(rules: Sequence[Rule]) -> Column:
     return F.lit(True) if out is None else out.otherwise(True)
 
 
+def below_hash(rows: DataFrame, at: str, least: int) -> DataFrame:
+    """A part of ``rows`` with the smallest hashes ``at``: about a fifth more than
+    ``least`` rows, or all if there are fewer.  So a sort that keeps ``least`` rows
+    moves about as many, however many partitions there are."""
+    total = rows.count()
+    part = (1.2 * least + 100) / max(total, 1)
+    return rows if part >= 1 else rows.where(F.col(at) <= int(part * 2 ** 64) - 2 ** 63)
+
+
 def fit_rules(measured: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: str = "quality",
               sample: int = 50_000) -> list[Rule]:
     """Learns from the labelled rows of ``measured`` (label 0 is bad), or from
@@ -169,8 +178,8 @@ def fit_rules(measured: DataFrame, labels: DataFrame, id_col: str = "doc_id", la
     known = labels.where(F.col(label_col).isNotNull()).select(F.col(id_col).alias("label_id"), F.col(label_col).alias("label"))
     rows = (measured.join(known, F.col("id") == F.col("label_id"))
             .select((F.col("label") == 0).alias("bad"), *(F.expr(e).alias(f"m{i}") for i, e in enumerate(MEASURES.values())),
-                    F.xxhash64("id", F.lit(5)).alias("at"))
-            .orderBy("at", "bad").limit(sample).toPandas())
+                    F.xxhash64("id", F.lit(5)).alias("at")))
+    rows = below_hash(rows, "at", sample).orderBy("at", "bad").limit(sample).toPandas()
     if rows.empty:
         return []
     return learn_rules({m: rows[f"m{i}"].to_numpy(float) for i, m in enumerate(MEASURES)}, rows["bad"].to_numpy(bool))

@@ -1,14 +1,16 @@
 """Page text, vectors, languages, secrets and the pipeline.  All inputs are made up."""
 
+import os
 import time
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from kinship.llm import html_text, language_id, secrets, vectors
+from kinship.llm import html_text, language_id, quality_rules, secrets, vectors
 
 PAGE = """<html><head><title>T</title><script>var a = "<p>no</p>";</script></head><body class="has-sidebar">
 <nav><ul><li><a href="/">Home</a></li></ul></nav><div class="cookie-notice">We use cookies</div>
@@ -202,3 +204,39 @@ def test_pipeline_keeps_clean_documents_and_one_of_each_group(spark):
         docs = stage(spark, docs, "")
         assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
     assert sorted(r.doc_id for r in docs.collect()) == list(range(30))
+
+
+def test_pipeline_drops_documents_for_their_language(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, sentences(("xa", "xb")[i % 2], rng, 30), ("xa", "xb")[i % 2]) for i in range(40)]
+    docs = spark.createDataFrame([*rows, (40, None, "xa"), (41, "7 8", None)], "doc_id long, text string, lang string")
+    kept = lambda **how: {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "", **how).collect()}
+    assert kept() == set(range(40))
+    assert kept(languages=["xb"]) == set(range(1, 40, 2))
+    assert kept(languages=["xc"]) == kept(least=1.1) == set()
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+def test_all_pipeline_stages(spark, tmp_path):
+    rng = np.random.default_rng(12)
+    texts = [" ".join(f"{w}{rng.integers(10 ** 6)}x" for w in sentences("xa", rng, 40).split()) for _ in range(12)]
+    rows = [(i, t, "xa", "s", len(t or "")) for i, t in enumerate([*texts, texts[3], None])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{tmp_path}/some/documents.parquet")
+    docs.limit(0).write.parquet(f"{tmp_path}/none/documents.parquet")
+    placed = corpus_pipeline.run(spark, f"{tmp_path}/some").collect()
+    assert {r.doc_id for r in placed} == set(range(12))
+    assert corpus_pipeline.run(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_fragments_of_text_without_spaces_are_bounded(spark):
+    docs = spark.createDataFrame([("ab" * 50_000, "xa")], "text string, lang string")
+    assert [len(text) for text, _ in language_id.fragments(docs, "text", "lang", 10)] == [2000]
+
+
+def test_samples_by_hash_are_little_larger_than_asked_for(spark):
+    rows = spark.range(20_000).withColumn("at", F.xxhash64("id"))
+    chosen = quality_rules.below_hash(rows, "at", 1000)
+    assert 1000 <= chosen.count() < 1700
+    assert chosen.agg(F.max("at")).first()[0] < rows.join(chosen, "id", "left_anti").agg(F.min("at")).first()[0]
+    assert quality_rules.below_hash(rows, "at", 19_000).count() == 20_000

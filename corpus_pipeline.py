@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from kinship.llm import language_id, line_dedup, mixing, packing, queries, simhash
 from kinship.session import cut_lineage
 
-#: A document has a language if most of its words belong to it.
-MOST_WORDS = 0.5
+#: Below this part of its words in any one language, a document is a jumble.
+#: Short texts and texts in two languages stay well above it.
+LEAST_PART = 1 / 3
 
 
 def with_text(row: str, columns: list[str], text: str) -> list:
@@ -28,7 +29,7 @@ def with_text(row: str, columns: list[str], text: str) -> list:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str, languages: Collection[str] | None = None,
-                   least: float = MOST_WORDS) -> DataFrame:
+                   least: float = LEAST_PART) -> DataFrame:
     """Keeps documents in one of ``languages`` (None: any that the labelled texts
     teach) whose words belong to it with a mean probability of ``least`` or more.
 

@@ -95,13 +95,17 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``: no two pieces overlap, and
     those of a sequence follow one another without gaps from 0.
 
-    Needs the columns of ``token_pieces``.  Pieces of one length are ranked in
+    Needs the columns of ``token_pieces``.  A piece that fills a sequence takes
+    one of its own, with a negative number.  Shorter pieces of one length are ranked in
     ``_SLICES`` separate groups, whose sizes (a table of at most ``capacity``
     times ``_SLICES`` numbers) turn ranks within a group into ranks by length.
     """
     columns = pieces.columns
     sliced = cut_lineage(pieces.withColumn("slice", F.pmod(F.xxhash64("id", "piece", "ids_crc32"), F.lit(_SLICES)).cast("int")),
                          "token-pieces")
+    full = sliced.where(F.col("length") == capacity).select(
+        *columns, (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    sliced = sliced.where(F.col("length") < capacity)
     before = np.zeros((capacity + 1, _SLICES), np.int64)
     counts = sliced.groupBy("length", "slice").count().toArrow()
     before[counts["length"], counts["slice"]] = counts["count"]
@@ -124,4 +128,4 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
     schema = T.StructType([*pieces.schema.fields, T.StructField("sequence_id", T.LongType()),
                            T.StructField("offset", T.LongType())])
-    return ranked.mapInPandas(place, schema)
+    return ranked.mapInPandas(place, schema).unionByName(full)

@@ -76,4 +76,5 @@ JOBS = {
     "appointment_activity_stream": streams.appointment_activity_stream,
     "treatment_dates_stream": streams.treatment_dates_stream,
     "run_domain_stream": streams.run_domain_stream,
+    "identity_stream": streams.identity_stream,
 }

@@ -12,12 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinship.domains.patient import CARE_EDGES, CLIENT_ROOT, LANDED_TABLES, PATIENT_ROOT, TREATMENT_DATES
+from kinship.domains.patient import CARE_EDGES, CLIENT_ROOT, LANDED_TABLES, PATIENT_ROOT, PATIENT_RULES, TREATMENT_DATES
 from kinship.jobs.context import open_domain
 from kinship.jobs.state import kept_folder
+from kinship.operators.links import LINK_COLUMNS
+from kinship.operators.master import conform_master
+from kinship.plans.daily_run import with_link_counts
 from kinship.streaming.activity_stream import read_activity, start_activity_stream
 from kinship.streaming.current_view import read_current_view, start_current_view
 from kinship.streaming.domain_stream import read_domain_state, start_domain_stream
+from kinship.streaming.identity_stream import read_identities, start_identity_stream
 from kinship.streaming.link_stream import apply_link_updates, read_link_updates, start_link_stream
 from kinship.streaming.metadata_stream import start_metadata_stream, with_streamed_metadata
 
@@ -103,3 +107,18 @@ def treatment_dates_stream(spark: SparkSession, tables_dir: str, max_files: int
                           f"{work}/out", f"{work}/checkpoint")
     master = with_streamed_metadata(d.master, sources, TREATMENT_DATES, f"{work}/out")
     return master.select("id", *TREATMENT_DATES.field_names())
+
+
+def identity_stream(spark: SparkSession, tables_dir: str, max_files: int | None = None,
+    state_dir: str | None = None) -> DataFrame:
+    """Golden records, with their numbers of links, kept current as person records
+    land; each batch resolves and writes only what its own rows change."""
+    d = open_domain(spark, tables_dir)
+    d.require_valid_registry()
+    work = stream_home(spark, "identity-stream", tables_dir, state_dir)
+    links, master = d.links.select(*LINK_COLUMNS), conform_master(d.master)
+    roots = tuple(dict.fromkeys(s.root_table_name for s in d.sources))
+    start_identity_stream(landing_streams(spark, tables_dir, roots, max_files), d.sources, d.views.defs, PATIENT_RULES,
+                          links, master, f"{work}/out", f"{work}/checkpoint")
+    links, master = read_identities(spark, f"{work}/out", links, master)
+    return with_link_counts(master, links)

@@ -35,9 +35,15 @@ class LayeredTable:
         """The newest version of every row."""
         return reduce(lambda below, changes: _over(below, changes, self.key), self.layers, self.base)
 
+    def changes(self) -> DataFrame | None:
+        """The newest version of every row that a layer has; None without layers."""
+        if not self.layers:
+            return None
+        return reduce(lambda below, above: _over(below, above, self.key), self.layers)
+
     def with_changes(self, changes: DataFrame, name: str = "changes") -> LayeredTable:
         """The table after ``changes`` (whole rows, changed or new), which are written."""
         layers = (*self.layers, cut_lineage(changes.select(*self.base.columns), name))
         if len(layers) > _MOST_LAYERS:
-            layers = (cut_lineage(reduce(lambda below, above: _over(below, above, self.key), layers), name),)
+            layers = (cut_lineage(LayeredTable(self.base, layers, self.key).changes(), name),)
         return LayeredTable(self.base, layers, self.key)

@@ -49,7 +49,7 @@ class DeliveryState:
     waiting: DataFrame | None = None   # source_id and canonical columns of records without a golden record
 
 
-def _root_table(source: Source, views: Mapping[str, ViewDef]) -> str:
+def root_table(source: Source, views: Mapping[str, ViewDef]) -> str:
     view = views.get(source.root_view_name)
     return view.table if view else source.root_view_name
 
@@ -83,6 +83,33 @@ def _delivered_records(views: ViewCatalog, source: Source, links: DataFrame) ->
     return records.join(newest, "uid", "left").where(~late).select(*records.columns)
 
 
+def resolve_delivered(views: ViewCatalog, delivered: Sequence[Source], sources: Sequence[Source],
+                      rules: tuple[MatchRule, ...],
+                      before: DeliveryState) -> tuple[LayeredTable, LayeredTable, DataFrame | None]:
+    """Links, golden records and waiting records after the rows that ``views`` holds of
+    the ``delivered`` sources.  The layers of the first two are this run's changes."""
+    links_before = before.links.select(*LINK_COLUMNS)
+    links = LayeredTable(links_before).with_changes(link_changes(links_before, views, list(delivered)), "refreshed-links")
+    master = LayeredTable(before.master)
+    pools = []
+    for source in by_priority(sources):
+        found = []
+        if source in delivered:
+            found.append(_delivered_records(views, source, links.table()))
+        if before.waiting is not None:
+            waiting = before.waiting.where(F.col("source_id") == source.id).drop("source_id")
+            found.append(waiting.join(found[0].select("uid"), "uid", "left_anti") if found else waiting)
+        if found:
+            pool = cut_lineage(stage_records(links.table(), reduce(DataFrame.unionByName, found), source), "delivered-pool")
+            master, links = resolve_layers(pool, master, links, rules, source.author)
+            pools.append(pool)
+
+    open_links = links.table().where(F.col("patient_id").isNull()).select(F.col("id").alias("link_id"))
+    waiting = (reduce(DataFrame.unionByName, pools).join(open_links, "link_id", "left_semi").drop("link_id").distinct()
+               if pools else before.waiting)
+    return links, master, waiting
+
+
 def run_deliveries(deliveries: Deliveries, views: Mapping[str, ViewDef], sources: Sequence[Source],
                    rules: tuple[MatchRule, ...], before: DeliveryState) -> DeliveryState:
     """Link upkeep and resolution over the deliveries that a source has not been
@@ -91,11 +118,11 @@ def run_deliveries(deliveries: Deliveries, views: Mapping[str, ViewDef], sources
     spark = deliveries.spark
     log = before.log if before.log is not None else spark.createDataFrame([], LOG_SCHEMA)
     done = {(r["source_id"], r["delivery"]): r["resolved"] for r in log.collect()}  # one row per source and delivery
-    landed = {s.id: deliveries.names(_root_table(s, views)) for s in sources}
+    landed = {s.id: deliveries.names(root_table(s, views)) for s in sources}
     due: dict[str, set[str]] = {}
     for s in sources:
         if new := {n for n in landed[s.id] if not (done.get((s.id, n)) if s.enabled else (s.id, n) in done)}:
-            due.setdefault(_root_table(s, views), set()).update(new)
+            due.setdefault(root_table(s, views), set()).update(new)
     if not due:
         return before
 
@@ -106,27 +133,8 @@ def run_deliveries(deliveries: Deliveries, views: Mapping[str, ViewDef], sources
         versions = cut_lineage(_newest_versions(tables, versioned, versions), "record-versions")
         tables |= {t: _current_rows(tables[t], t, v, versions) for t, v in versioned.items()}
     catalog = ViewCatalog(TableSet(spark, deliveries.folder, tables), dict(views))
-    delivered = [s for s in sources if _root_table(s, views) in due]
-
-    links_before = before.links.select(*LINK_COLUMNS)
-    links = LayeredTable(links_before).with_changes(link_changes(links_before, catalog, delivered), "refreshed-links")
-    master = LayeredTable(before.master)
-    pools = []
-    for source in by_priority(sources):
-        found = []
-        if source in delivered:
-            found.append(_delivered_records(catalog, source, links.table()))
-        if before.waiting is not None:
-            waiting = before.waiting.where(F.col("source_id") == source.id).drop("source_id")
-            found.append(waiting.join(found[0].select("uid"), "uid", "left_anti") if found else waiting)
-        if found:
-            pool = cut_lineage(stage_records(links.table(), reduce(DataFrame.unionByName, found), source), "delivered-pool")
-            master, links = resolve_layers(pool, master, links, rules, source.author)
-            pools.append(pool)
-
-    open_links = links.table().where(F.col("patient_id").isNull()).select(F.col("id").alias("link_id"))
-    waiting = (reduce(DataFrame.unionByName, pools).join(open_links, "link_id", "left_semi").drop("link_id").distinct()
-               if pools else before.waiting)
+    delivered = [s for s in sources if root_table(s, views) in due]
+    links, master, waiting = resolve_delivered(catalog, delivered, sources, rules, before)
     done |= {(s.id, n): s.enabled or done.get((s.id, n), False) for s in sources for n in landed[s.id]}
     return replace(before, links=links.table(), master=master.table(), versions=versions, waiting=waiting,
                    log=spark.createDataFrame([(*key, resolved) for key, resolved in done.items()], LOG_SCHEMA))

@@ -16,7 +16,7 @@ A chance hit there costs a needless exact count and changes no result.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
 import numpy as np
@@ -33,6 +33,7 @@ _ENDS = bytes.maketrans(b".,;:!?\x0b\x0c\r", b"\n" * 9)
 #: A byte that UTF-8 never has stands between pieces; its hash is zero.
 _BREAK = b"\xff"
 _WORDS_AT_ONCE = 1 << 20
+_ROWS_AT_ONCE = 1 << 15
 _SLOT_BITS = 19
 _SCORE_UNIT = 1_000_000
 
@@ -57,8 +58,16 @@ def word_hashes(text: str, hashes: dict[bytes, int]) -> list[int]:
 
 
 def _by_language(docs: DataFrame, text_col: str, lang_col: str, schema: str,
-                 count: Callable[[str, np.ndarray, _Hashes], pd.DataFrame]) -> DataFrame:
-    """``count`` applied to the word hashes of many texts of one language at a time."""
+                 count: Callable[[str, np.ndarray, _Hashes], dict[str, Sequence]]) -> DataFrame:
+    """``count`` applied to the word hashes of many texts of one language at a time.
+    Its columns leave in small frames, since Spark and the worker both hold a whole one."""
+    def counted(held: dict[str, list[np.ndarray]], hashes: _Hashes) -> Iterator[pd.DataFrame]:
+        while held:
+            lang, words = held.popitem()
+            columns = count(lang, np.concatenate(words), hashes)
+            for at in range(0, len(next(iter(columns.values()))), _ROWS_AT_ONCE):
+                yield pd.DataFrame({"lang": lang} | {name: values[at:at + _ROWS_AT_ONCE] for name, values in columns.items()})
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes, held, size = _Hashes(), {}, 0
         for batch in batches:
@@ -67,9 +76,9 @@ def _by_language(docs: DataFrame, text_col: str, lang_col: str, schema: str,
                 held.setdefault(lang, []).append(words)
                 size += len(words)
                 if size >= _WORDS_AT_ONCE:
-                    yield from (count(k, np.concatenate(v), hashes) for k, v in held.items())
-                    hashes, held, size = _Hashes(), {}, 0
-        yield from (count(k, np.concatenate(v), hashes) for k, v in held.items())
+                    yield from counted(held, hashes)
+                    hashes, size = _Hashes(), 0
+        yield from counted(held, hashes)
 
     lang = F.coalesce(F.col(lang_col).cast("string"), F.lit(UNDETERMINED)).alias("lang")
     source = docs.where(F.col(text_col).isNotNull()).select(lang, F.col(text_col).cast("string").alias("text"))
@@ -86,19 +95,22 @@ def _distinct(*columns: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
 
 def count_pairs(docs: DataFrame, text_col: str, lang_col: str, min_count: int) -> DataFrame:
     """(lang, w1, w2, word, n): words (w2 zero), pairs (word empty) and, with
-    both zero, the number of all words; words and pairs from ``min_count`` on."""
-    def count(lang: str, words: np.ndarray, hashes: _Hashes) -> pd.DataFrame:
+    both zero, the number of all words; words and pairs from ``min_count`` on.
+
+    Texts of one task share few pairs beyond those added up already, so rows go
+    to the shuffle as they come: a hash table of them all would fill the memory."""
+    def count(lang: str, words: np.ndarray, hashes: _Hashes) -> dict[str, Sequence]:
         single, n = _distinct(words[words != 0])
         whole = (words[:-1] != 0) & (words[1:] != 0)
         (first, second), m = _distinct(words[:-1][whole], words[1:][whole])
         names = [hashes.words[w].decode("utf-8", "surrogatepass") for w in single[0].tolist()]
         none = np.zeros(1, np.int64)
-        return pd.DataFrame({"lang": lang, "w1": np.concatenate([none, single[0], first]),
-                             "w2": np.concatenate([none, np.zeros(len(n), np.int64), second]),
-                             "word": ["", *names, *[""] * len(m)], "n": np.concatenate([[n.sum()], n, m]).astype(np.int64)})
+        return {"w1": np.concatenate([none, single[0], first]), "w2": np.concatenate([none, np.zeros(len(n), np.int64), second]),
+                "word": ["", *names, *[""] * len(m)], "n": np.concatenate([[n.sum()], n, m]).astype(np.int64)}
 
     counted = _by_language(docs, text_col, lang_col, "lang string, w1 long, w2 long, word string, n long", count)
-    return counted.groupBy("lang", "w1", "w2", "word").agg(F.sum("n").alias("n")).where((F.col("n") >= min_count) | (F.col("w1") == 0))
+    key = ["lang", "w1", "w2", "word"]
+    return counted.repartition(*key).groupBy(*key).agg(F.sum("n").alias("n")).where((F.col("n") >= min_count) | (F.col("w1") == 0))
 
 
 def _places(lang: str, first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -130,7 +142,7 @@ def count_triples(docs: DataFrame, text_col: str, lang_col: str, min_count: int,
     times or more and begin with an expanded pair or end in a contending one."""
     shared = docs.sparkSession.sparkContext.broadcast(pair_tables(pairs, ["frequent", "expanded", "contends"]))
 
-    def count(lang: str, words: np.ndarray, _: _Hashes) -> pd.DataFrame:
+    def count(lang: str, words: np.ndarray, _: _Hashes) -> dict[str, Sequence]:
         frequent, expanded, contends = shared.value
         at = _places(lang, words[:-1], words[1:])
         slot, bit = (at >> np.uint64(6)).astype(np.int64), np.uint64(1) << (at & np.uint64(63))
@@ -138,7 +150,7 @@ def count_triples(docs: DataFrame, text_col: str, lang_col: str, min_count: int,
         whole = (words[:-2] != 0) & (words[1:-1] != 0) & (words[2:] != 0) if len(words) > 2 else np.zeros(0, bool)
         i = np.flatnonzero(whole & (begins[:-1] & known[1:] | known[:-1] & ends[1:])) if len(whole) else np.zeros(0, np.int64)
         (w1, w2, w3), n = _distinct(words[i], words[i + 1], words[i + 2])
-        return pd.DataFrame({"lang": lang, "w1": w1, "w2": w2, "w3": w3, "a": n.astype(np.int64)})
+        return {"w1": w1, "w2": w2, "w3": w3, "a": n.astype(np.int64)}
 
     counted = _by_language(docs, text_col, lang_col, "lang string, w1 long, w2 long, w3 long, a long", count)
     return counted.groupBy("lang", "w1", "w2", "w3").agg(F.sum("a").alias("a")).where(F.col("a") >= min_count)

@@ -6,6 +6,8 @@ import re
 import zlib
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from kinship.llm import collocations, passages, variants
 
 SCHEMA = "doc_id bigint, text string, known string, row int"
@@ -141,3 +143,12 @@ def test_collocations_equal_brute_force(spark):
         assert set(map(tuple, got.collect())) == collocations_by_brute_force(rows, top)
     assert got.columns == ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]
     assert collocations.collocations(docs.limit(0)).collect() == [] and collocations.collocations(docs.limit(1)).count() >= 0
+
+
+def test_pairs_are_shuffled_before_spark_adds_them_up(spark):
+    docs = spark.createDataFrame([("a b a b", "en")], "text string, lang string")
+    plan = collocations.count_pairs(docs, "text", "lang", 1)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.index("partial_sum") < plan.index("Exchange")
+    frames = docs.select(F.sequence(F.lit(1), F.lit(90_000)).cast("array<string>").alias("words"), "lang").select(F.concat_ws(" ", "words").alias("text"), "lang")
+    counted = collocations.count_pairs(frames, "text", "lang", 1).where("w1 != 0").groupBy(F.col("w2") == 0).agg(F.count("*"), F.sum("n")).collect()
+    assert {tuple(r) for r in counted} == {(True, 90_000, 90_000), (False, 89_999, 89_999)}

@@ -12,7 +12,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from kinship.session import cut_lineage
+from kinship.session import cut_lineage, sized_as_data
 
 #: So many change tables are folded into one, which keeps plans short.
 _MOST_LAYERS = 6
@@ -43,7 +43,8 @@ class LayeredTable:
 
     def with_changes(self, changes: DataFrame, name: str = "changes") -> LayeredTable:
         """The table after ``changes`` (whole rows, changed or new), which are written."""
-        layers = (*self.layers, cut_lineage(changes.select(*self.base.columns), name))
-        if len(layers) > _MOST_LAYERS:
-            layers = (cut_lineage(LayeredTable(self.base, layers, self.key).changes(), name),)
+        with sized_as_data(changes.sparkSession):
+            layers = (*self.layers, cut_lineage(changes.select(*self.base.columns), name))
+            if len(layers) > _MOST_LAYERS:
+                layers = (cut_lineage(LayeredTable(self.base, layers, self.key).changes(), name),)
         return LayeredTable(self.base, layers, self.key)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from kinship.config import Source
 from kinship.operators.canonical import drop_unmatchable, root_uid_rows, source_records
 from kinship.operators.ids import assign_ids, max_id
-from kinship.session import cut_lineage
+from kinship.session import cut_lineage, sized_as_data
 from kinship.sources.catalog import ViewCatalog
 
 LINK_COLUMNS = ("id", "patient_id", "source_id", "uid", "last_modified_ts", "last_modified_by")
@@ -63,7 +63,8 @@ def register_links(links: DataFrame, summary: DataFrame, author: str = LINK_REFR
     fresh = (summary.where(F.col("admitted"))
              .join(links.select("source_id", "uid").where(F.col("uid").isNotNull()), ["source_id", "uid"], "left_anti")
              .select("source_id", "uid", F.col("admitted_ts").alias("last_modified_ts")))
-    numbered = assign_ids(fresh, ["source_id", "uid"], base=max_id(links) if base is None else base)
+    with sized_as_data(links.sparkSession):
+        numbered = assign_ids(fresh, ["source_id", "uid"], base=max_id(links) if base is None else base)
     return numbered.select("id", F.lit(None).cast("bigint").alias("patient_id"), "source_id", "uid",
                            "last_modified_ts", F.lit(author).alias("last_modified_by"))
 

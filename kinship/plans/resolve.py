@@ -39,7 +39,7 @@ from kinship.operators.layers import LayeredTable
 from kinship.operators.links import LINK_COLUMNS, stage_source
 from kinship.operators.master import MASTER_DEFAULTS
 from kinship.operators.matching import MatchRule, create_masters, survive_by_key
-from kinship.session import remove_own_scratch, scratch_path
+from kinship.session import remove_own_scratch, scratch_path, sized_as_data
 from kinship.sources.catalog import ViewCatalog
 
 def identity_fields(rules: tuple[MatchRule, ...]) -> list[str]:
@@ -225,7 +225,8 @@ def resolve_layers(pool: DataFrame, master: LayeredTable, links: LayeredTable, r
     """Resolve one source's staged pool; only changed masters and links are written."""
     before = master.table()
     next_id = int(before.select(F.coalesce(F.max("id"), F.lit(0))).first()[0])
-    res = resolve_pool(pool, before, rules, author, next_id)
+    with sized_as_data(pool.sparkSession):
+        res = resolve_pool(pool, before, rules, author, next_id)
     master = master.with_changes(changed_masters(before, res.changed_masters), "changed-masters")
     links = links.with_changes(assigned_links(links.table(), res.assignments, author), "assigned-links")
     # What the passes left is in the written changes now.

@@ -10,9 +10,14 @@ is where a local session keeps its tables anyway.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Rows in memory take up to so many times the space that Parquet files have for them.
+_DATA_TO_FILES = 16.0
+
 
 def build_session(master: str = "local[*]", app: str = "kinship", shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None, driver_memory: str = "8g") -> SparkSession:
@@ -83,6 +88,23 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/kinship/{name}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def sized_as_data(spark: SparkSession) -> Iterator[None]:
+    """Plan the joins that run inside by the memory their tables need.
+
+    Spark judges a table by its compressed files, and would send rows of many
+    times the broadcast threshold through the driver.  Such tables are shuffled
+    instead; a side that turns out small is still broadcast at run time.
+    """
+    factor = "spark.sql.sources.fileCompressionFactor"
+    before = spark.conf.get(factor)
+    spark.conf.set(factor, str(max(float(before), _DATA_TO_FILES)))
+    try:
+        yield
+    finally:
+        spark.conf.set(factor, before)
+
+
 def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     """Cut lineage by writing ``df`` as Parquet under the shared checkpoint
     folder and reading it back.
@@ -108,7 +130,8 @@ def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    with sized_as_data(df.sparkSession):
+        writer.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

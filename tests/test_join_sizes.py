@@ -1,0 +1,16 @@
+"""Joins are planned by the memory that tables need, not by their compressed files."""
+
+from pyspark.sql import functions as F
+
+from kinship.session import sized_as_data
+
+
+def test_a_table_with_small_files_and_many_rows_is_not_broadcast(spark, tmp_path):
+    path = str(tmp_path / "notes")
+    spark.range(400_000).withColumn("note", F.lit("a" * 60)).coalesce(1).write.parquet(path)
+    plan = lambda: spark.range(10_000_000).join(spark.read.parquet(path), "id")._jdf.queryExecution().executedPlan().toString()
+    factor = spark.conf.get("spark.sql.sources.fileCompressionFactor")
+    assert "BroadcastHashJoin" in plan()
+    with sized_as_data(spark):
+        assert "SortMergeJoin" in plan()
+    assert spark.conf.get("spark.sql.sources.fileCompressionFactor") == factor

@@ -60,6 +60,8 @@ def run_domain(views: ViewCatalog, sources: list[Source], master: DataFrame, lin
     refreshed = LayeredTable(links_before).with_changes(link_changes(links_before, views, sources), "refreshed-links")
     touched = refreshed.layers[-1].select("id") if stage_touched else None
     master, links = resolve_domain(views, sources, master_before, refreshed, rules, touched)
+    # Metadata reads the links once per source: from the saved table, not by joining their changes again.
+    links = materialize(links, f"{out_dir}/{entity}_link")
     combined = None
     if edges is not None and metadata is not None and metadata.calcs:
         if previous_metadata is not None and deltas is not None:
@@ -72,7 +74,6 @@ def run_domain(views: ViewCatalog, sources: list[Source], master: DataFrame, lin
                    for sid, df in stored_rollups(per_uid, sources, metadata).items()}
         combined = md.metadata_union(list(rollups.values()), metadata.field_names())
         master = md.metadata_apply(master, rollups, sources, metadata.field_names())
-    links = materialize(links, f"{out_dir}/{entity}_link")
     master = materialize(master, f"{out_dir}/{entity}_master")
     return RunResult(master, links, combined)
 
